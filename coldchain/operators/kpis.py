@@ -51,7 +51,15 @@ def with_fleet_ratio(k: DataFrame, month: str = "report_month", value: str = "en
     return k.withColumn(out, ratio(F.col(value), mean))
 
 
-def _site_month_aggregate(readings: DataFrame, registry: DataFrame, *group_extra: str) -> DataFrame:
+#: Grouping keys of the site-month aggregate behind the monthly KPIs.
+SITE_MONTH_KEYS = ("installation_id", "report_month", "square_meters", "target_operation_temp")
+
+
+def site_month_aggregate(readings: DataFrame, registry: DataFrame, *group_extra: str) -> DataFrame:
+    """Readings of active sites aggregated per site, UTC month, area and target.
+
+    Works on a batch or a streaming frame (the registry is a table).
+    """
     sites = active_sites(registry, "square_meters", "target_operation_temp", *group_extra)
     joined = readings.select(*_READING_INPUTS).join(sites, "installation_id", "inner")
     keys = ["installation_id", utc_month().alias("report_month"), "square_meters",
@@ -86,7 +94,13 @@ def monthly_kpis(readings: DataFrame, registry: DataFrame, *, cycle_hours: float
     Groups are (site, month, area, target). ``energy_efficiency_ratio`` is the
     site's intensity over the unweighted mean intensity of the month's rows.
     """
-    agg = _site_month_aggregate(readings, registry)
+    return finish_monthly_kpis(site_month_aggregate(readings, registry), cycle_hours=cycle_hours,
+                               defrost_minutes=defrost_minutes, ambient_c=ambient_c)
+
+
+def finish_monthly_kpis(agg: DataFrame, *, cycle_hours: float = 2.0, defrost_minutes: float = 20.0,
+                        ambient_c: float = 20.0) -> DataFrame:
+    """KPI formulas over :func:`site_month_aggregate` rows, with the fleet ratio."""
     runtime = per_hour("_on")
     k = agg.select(
         "installation_id", "report_month", "total_energy_kwh",
@@ -112,7 +126,7 @@ def kpi_scorecard(readings: DataFrame, registry: DataFrame, *, ambient_c: float
     compressor time; uptime between 90% and 95% of rows with a known
     compressor state; COP above 2.5. A check on a NULL value is NULL.
     """
-    agg = _site_month_aggregate(readings, registry, "cabinet_type")
+    agg = site_month_aggregate(readings, registry, "cabinet_type")
     eps = ratio("total_energy_kwh", "square_meters")
     cop = _cop(ambient_c)
     in_range = share_pct(F.col("_n") - F.col("_out"), "_n")

@@ -273,7 +273,18 @@ HOURLY_METRIC_COLUMNS = (
 )
 
 
-def hourly_metrics(readings: DataFrame, *, every: int | None = 6, energy: str = "sum") -> DataFrame:
+def _hour_key(streaming: bool):
+    """The clock-hour grouping key: a tumbling window when streaming, so the
+    watermark can close it; the truncated hour otherwise."""
+    return F.window("timestamp", "1 hour") if streaming else utc_hour().alias("hour")
+
+
+def _hour_out(streaming: bool):
+    return F.col("window.start").alias("hour") if streaming else F.col("hour")
+
+
+def hourly_metrics(readings: DataFrame, *, every: int | None = 6, energy: str = "sum",
+                   streaming: bool = False) -> DataFrame:
     """Per site and clock hour: means, meter energy, utilisation, defrost, alarms.
 
     ``every=6`` keeps hours 0, 6, 12 and 18 as the dashboard view does; use
@@ -285,7 +296,7 @@ def hourly_metrics(readings: DataFrame, *, every: int | None = 6, energy: str =
         r_ = r_.filter(F.hour("timestamp") % every == 0)
     meter = F.col("energy_consumption_kwh")
     total = F.sum(meter) if energy == "sum" else meter_delta()
-    g = r_.groupBy("installation_id", utc_hour().alias("hour")).agg(
+    g = r_.groupBy("installation_id", _hour_key(streaming)).agg(
         *(F.avg(c).alias(f"avg_{c}") for c in _TEMPS),
         F.avg("pressure_suction").alias("avg_pressure_suction"),
         F.avg("pressure_discharge").alias("avg_pressure_discharge"),
@@ -294,7 +305,7 @@ def hourly_metrics(readings: DataFrame, *, every: int | None = 6, energy: str =
         ratio(F.count_if(F.col("compressor_status")), F.count(F.lit(1))).alias("compressor_utilization"),
         F.count_if(F.col("defrost_cycle_active")).alias("defrost_minutes"),
         F.count_if(any_alarm()).alias("alarm_count"))
-    return g.select(*HOURLY_METRIC_COLUMNS)
+    return g.select("installation_id", _hour_out(streaming), *HOURLY_METRIC_COLUMNS[2:])
 
 
 ALARM_ANALYSIS_COLUMNS = (
@@ -305,10 +316,10 @@ ALARM_ANALYSIS_COLUMNS = (
 )
 
 
-def alarm_hour_aggregates(readings: DataFrame) -> DataFrame:
+def alarm_hour_aggregates(readings: DataFrame, *, streaming: bool = False) -> DataFrame:
     """Per site and clock hour: alarm counts and conditions (all hours)."""
     ht, lp, hp = (F.col(c) for c in ("alarm_high_temp", "alarm_low_pressure", "alarm_high_pressure"))
-    return readings.groupBy("installation_id", utc_hour().alias("hour")).agg(
+    g = readings.groupBy("installation_id", _hour_key(streaming)).agg(
         F.count_if(ht).alias("alarm_high_temp_count"),
         F.count_if(lp).alias("alarm_low_pressure_count"),
         F.count_if(hp).alias("alarm_high_pressure_count"),
@@ -319,6 +330,8 @@ def alarm_hour_aggregates(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("compressor_status")).alias("_on"),
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("defrost_cycle_active")).alias("defrost_minutes"))
+    keep = [c for c in g.columns if c not in ("installation_id", "hour", "window")]
+    return g.select("installation_id", _hour_out(streaming), *keep)
 
 
 def alarm_report(hours: DataFrame, registry: DataFrame) -> DataFrame:

@@ -215,3 +215,27 @@ def months_to_recompute(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
 def dedupe_kpi_history_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The repaired KPI rows, without writing them."""
     return G.latest_per_site_month(Tables(spark, folder).kpis)
+
+
+# Exports and counts -----------------------------------------------------------
+
+def export_report_csv(spark: SparkSession, folder: str, start: dt.date = PERIOD[0], end: dt.date = PERIOD[1],
+                      path: str | None = None) -> DataFrame:
+    """Export the period report as CSV under ``path`` (default: a new run folder)."""
+    from coldchain.plans.maintenance import export_report_csv as export
+    from coldchain.session import new_run_dir
+    out = path or f"{new_run_dir(spark, 'export')}/period_report"
+    return export(Tables(spark, folder).readings, out, start, end)
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each table of the folder, every repeated row counted."""
+    from pyspark.sql import functions as F
+    from coldchain.sources import schemas as S
+    t = Tables(spark, folder)
+    parts = [t.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n in S.ALL_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
