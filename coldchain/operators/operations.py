@@ -395,3 +395,33 @@ def period_report(readings: DataFrame, start: dt.date | str, end: dt.date | str)
                  per_hour(F.count_if(on)).alias("compressor_on_hours"),
                  per_hour(F.count_if(~on)).alias("compressor_off_hours"),
                  F.count(F.lit(1)).alias("readings")))
+
+
+ALERT_COLUMNS = ("installation_id", "alarm_type", "episode_start", "episode_last", "alarm_minutes",
+                 "severity", "city", "cabinet_type")
+
+
+def alarm_episodes(readings: DataFrame, registry: DataFrame, *, gap_minutes: int = 5) -> DataFrame:
+    """Alarm episodes to alert operators: runs of alarm minutes per site and alarm type.
+
+    Alarm rows of one type at one site belong to one episode while each
+    follows the previous within ``gap_minutes``. Each episode gives its first
+    and last alarm reading, the alarm minutes (rows) in it and a severity
+    with the alarm view's bands (<= 5 minor, <= 15 moderate, else critical).
+    Sessions are built with ``session_window``, which merges sessions on the
+    map side before the shuffle, so a site with very many alarm rows is not
+    sorted whole in one task. Sites join the registry as in the alarm view.
+    """
+    kinds = F.array_compact(F.array(
+        F.when(F.col("alarm_high_temp"), F.lit("temperature")),
+        F.when(F.col("alarm_low_pressure"), F.lit("low_pressure")),
+        F.when(F.col("alarm_high_pressure"), F.lit("high_pressure"))))
+    typed = (readings.select("installation_id", "timestamp", F.explode(kinds).alias("alarm_type")))
+    episodes = (typed.groupBy("installation_id", "alarm_type",
+                              F.session_window("timestamp", f"{gap_minutes} minutes"))
+                .agg(F.min("timestamp").alias("episode_start"), F.max("timestamp").alias("episode_last"),
+                     F.count(F.lit(1)).alias("alarm_minutes")))
+    severity = bands("alarm_minutes", [("<=", 5, "minor"), ("<=", 15, "moderate")], "critical")
+    j = episodes.join(registry.select("installation_id", "city", "cabinet_type"), "installation_id", "left")
+    return j.select("installation_id", "alarm_type", "episode_start", "episode_last", "alarm_minutes",
+                    severity.alias("severity"), "city", "cabinet_type")

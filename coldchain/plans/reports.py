@@ -11,11 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldchain.operators import gold_reports as G
 from coldchain.operators import kpis as K
 from coldchain.operators import operations as O
 from coldchain.operators import prepare as P
+from coldchain.plans.maintenance import export_report_csv as export_csv
+from coldchain.session import new_run_dir
+from coldchain.sources import schemas as S
 from coldchain.sources.tables import Tables
 
 #: Clock of the loaded data: readings run up to the start of this day (UTC).
@@ -222,16 +226,12 @@ def dedupe_kpi_history_rows(spark: SparkSession, folder: str) -> DataFrame:
 def export_report_csv(spark: SparkSession, folder: str, start: dt.date = PERIOD[0], end: dt.date = PERIOD[1],
                       path: str | None = None) -> DataFrame:
     """Export the period report as CSV under ``path`` (default: a new run folder)."""
-    from coldchain.plans.maintenance import export_report_csv as export
-    from coldchain.session import new_run_dir
     out = path or f"{new_run_dir(spark, 'export')}/period_report"
-    return export(Tables(spark, folder).readings, out, start, end)
+    return export_csv(Tables(spark, folder).readings, out, start, end)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each table of the folder, every repeated row counted."""
-    from pyspark.sql import functions as F
-    from coldchain.sources import schemas as S
     t = Tables(spark, folder)
     parts = [t.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
              for n in S.ALL_TABLES]
@@ -239,3 +239,9 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def automatic_alerts(spark: SparkSession, folder: str, gap_minutes: int = 5) -> DataFrame:
+    """Alarm episodes per site and type, the rows an alerting service pushes to operators."""
+    t = Tables(spark, folder)
+    return O.alarm_episodes(t.readings, t.registry, gap_minutes=gap_minutes)

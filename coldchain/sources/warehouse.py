@@ -117,7 +117,8 @@ class Warehouse:
                     "event_date", T.DateType(), True, {"comment": "UTC date of timestamp; partition column"})])
             cols = _ddl_columns(schema, S.REQUIRED[table])
             part_sql = f"\nPARTITIONED BY (`{part}`)" if part else ""
-            props = f"TBLPROPERTIES ('layer' = {_quote(_LAYERS[table])})"
+            required = ",".join(S.REQUIRED[table])
+            props = f"TBLPROPERTIES ('layer' = {_quote(_LAYERS[table])}, 'required_columns' = {_quote(required)})"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} (\n  {cols}\n) USING parquet"
                            f"{part_sql}\n{props}")
 
@@ -125,13 +126,22 @@ class Warehouse:
         """One row per stored column: type, required flag, partition flag, description."""
         rows = []
         for table in tables:
+            required = set(self.required_columns(table))
             for c in self.spark.catalog.listColumns(f"{self.database}.{table}"):
-                rows.append((table, c.name, c.dataType.lower(), not c.nullable, bool(c.isPartition),
-                             c.description))
+                rows.append((table, c.name, c.dataType.lower(), c.name in required or not c.nullable,
+                             bool(c.isPartition), c.description))
         schema = ("table_name string, column_name string, data_type string, is_required boolean, "
                   "is_partition_column boolean, description string")
         return self.spark.createDataFrame(rows, schema)
 
+    def required_columns(self, table: str) -> list[str]:
+        """Columns declared required. Parquet tables accept but do not keep
+        ``NOT NULL``, so the list is also stored as a table property; loads
+        enforce it (see :func:`coldchain.operators.prepare.split_required`)."""
+        props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
+        value = props.get("required_columns", "")
+        return [c for c in value.split(",") if c]
+
     def add_columns(self, table: str, fields: Iterable[T.StructField]) -> None:
         """Add nullable columns the table lacks; stored rows read NULL in them."""
         have = set(self.spark.table(self.name(table)).columns)
