@@ -51,7 +51,8 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str,
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*_order_cols(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = b.withColumn("_seq_local", F.sum(value).over(in_bucket))
-    totals = b.groupBy(key, _BUCKET).agg(F.sum(value).alias("_seq_total"))
+    # Totals from the bucketed rows reuse their shuffle, so the input is scanned once.
+    totals = local.groupBy(key, _BUCKET).agg(F.sum(value).alias("_seq_total"))
     earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, _BUCKET, F.sum("_seq_total").over(earlier).alias("_seq_before"))
     joined = local.join(offsets, [key, _BUCKET], "left")
@@ -72,7 +73,8 @@ def position(df: DataFrame, key: str, order: Sequence[str], out: str = _POS,
     b = df.withColumn(_BUCKET, _hour_bucket(ts))
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*_order_cols(order))
     local = b.withColumn("_seq_rank", F.row_number().over(in_bucket))
-    sizes = b.groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias("_seq_n"))
+    # Sizes from the bucketed rows reuse their shuffle, so the input is scanned once.
+    sizes = local.groupBy(key, _BUCKET).agg(F.max("_seq_rank").alias("_seq_n"))
     earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(key, _BUCKET, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_start"))
     joined = local.join(starts, [key, _BUCKET], "inner")
