@@ -4,7 +4,8 @@ The KPI table holds one row per site and month, tens of thousands of times
 smaller than the readings, so these reports are cheap. The registry join
 is left to Spark's size-checked broadcast. Fleet statistics are aggregates
 joined back (per month: a table bounded by the number of months, broadcast).
-Ranks use windows: a global rank is one sorted pass over the KPI rows.
+Ranks are distributed (see :mod:`coldchain.functions.ranking`), so neither
+the global rank nor a month's rank is computed in a single task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldchain.functions.columns import bands, ratio, round_half_away as r
+from coldchain.functions.ranking import rank
 from coldchain.sources.schemas import KPI_COLUMNS
 
 
@@ -63,9 +65,8 @@ def efficiency_ranking(k: DataFrame, registry: DataFrame, *, period_hours: float
     j = k.join(reg, "installation_id", "inner")
     best = j.agg(F.min("energy_per_sqm").alias("_best"))
     eps = F.col("energy_per_sqm")
-    ranked = (j.crossJoin(F.broadcast(best))
-              .withColumn("efficiency_rank",
-                          F.rank().over(Window.orderBy(eps.asc_nulls_first())).cast("long"))
+    ranked = (rank(j, "energy_per_sqm", "efficiency_rank")
+              .crossJoin(F.broadcast(best))
               .withColumn("_ratio", ratio(eps, "_best")))
     perf = bands("_ratio", [("<", 1 - band, "excellent"), ("<", 1 + band, "normal")], "inefficient")
     return (ranked.orderBy(eps.asc_nulls_first())
@@ -147,14 +148,12 @@ def benchmarking(k: DataFrame, registry: DataFrame, *, tariff_usd: float = 0.15)
     """Benchmark each stored site-month against its month's fleet.
 
     Month statistics (one row per month, a bounded table) are broadcast
-    back; the rank is a window per month.
+    back; the rank within the month is distributed.
     """
     x = F.col("energy_per_sqm")
     stats = k.groupBy("report_month").agg(
         F.avg(x).alias("_mean"), F.min(x).alias("_best"), F.stddev_samp(x).alias("_sd"))
-    ranked = (k.withColumn("efficiency_rank",
-                           F.rank().over(Window.partitionBy("report_month").orderBy(x.asc_nulls_first()))
-                           .cast("long"))
+    ranked = (rank(k, "energy_per_sqm", "efficiency_rank", within=["report_month"])
               .join(F.broadcast(stats), "report_month", "inner"))
     reg = registry.select("installation_id", "city", "cabinet_type", "square_meters")
     j = ranked.join(reg, "installation_id", "left")

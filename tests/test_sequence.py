@@ -54,3 +54,20 @@ def test_trailing_mean_block_size_does_not_change_results(spark):
     assert [x for x, _ in a] == [x for x, _ in b]
     for (_, x), (_, y) in zip(a, b):
         assert (x is None and y is None) or x == pytest.approx(y, abs=1e-9)
+
+
+def test_distributed_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from coldchain.functions.ranking import rank
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["2024-10", "2024-11", "2024-12"]),
+             None if rnd.random() < 0.1 else float(rnd.randint(0, 40)) / 4) for _ in range(500)]
+    df = spark.createDataFrame(rows, "month string, x double").withColumn("rid", F.monotonically_increasing_id())
+    want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("x").asc_nulls_first())))
+    got = rank(df, "x", "r", slices=7)
+    assert sorted((r.rid, r.r) for r in got.collect()) == sorted((r.rid, r.r) for r in want.collect())
+    want_m = df.withColumn("r", F.rank().over(Window.partitionBy("month").orderBy(F.col("x").asc_nulls_first())))
+    got_m = rank(df, "x", "r", within=["month"], slices=5)
+    assert sorted((r.rid, r.r) for r in got_m.collect()) == sorted((r.rid, r.r) for r in want_m.collect())
