@@ -93,14 +93,15 @@ def trailing_mean(df: DataFrame, key: str, order: Sequence[str], value: str, out
     if block_rows <= preceding:
         raise ValueError("block_rows must exceed preceding")
     pos = position(df, key, order, _POS, time_col)
-    pos = pos.withColumn(_BLOCK, F.floor((F.col(_POS) - 1) / F.lit(block_rows)))
-    own = pos.withColumn(_CTX, F.lit(False))
+    own_block = F.floor((F.col(_POS) - 1) / F.lit(block_rows))
     offset = (F.col(_POS) - 1) % F.lit(block_rows)
-    context = (pos.filter(offset >= F.lit(block_rows - preceding))
-               .withColumn(_BLOCK, F.col(_BLOCK) + 1)
-               .withColumn(_CTX, F.lit(True)))
+    # The last ``preceding`` rows of a block are also sent, as context, to the next block.
+    blocks = F.when(offset >= F.lit(block_rows - preceding), F.array(own_block, own_block + 1)) \
+        .otherwise(F.array(own_block))
+    spread = (pos.withColumn("_seq_own", own_block)
+              .withColumn(_BLOCK, F.explode(blocks))
+              .withColumn(_CTX, F.col(_BLOCK) != F.col("_seq_own")))
     frame = Window.partitionBy(key, _BLOCK).orderBy(_POS).rowsBetween(-preceding, Window.currentRow)
-    return (own.unionByName(context)
-            .withColumn(out, F.avg(value).over(frame))
+    return (spread.withColumn(out, F.avg(value).over(frame))
             .filter(~F.col(_CTX))
-            .drop(_POS, _BLOCK, _CTX))
+            .drop(_POS, _BLOCK, _CTX, "_seq_own"))
