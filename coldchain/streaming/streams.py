@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldchain.operators import kpis as K
 from coldchain.operators import operations as O
 from coldchain.operators import prepare as P
-from coldchain.functions.columns import utc_month
 from coldchain.sources import schemas as S
 from coldchain.sources.warehouse import Warehouse
 from coldchain.streaming.sinks import read_parquet_if_any, upsert_partitions, write_batch_folder
@@ -177,38 +176,103 @@ def monthly_kpis_stream(spark: SparkSession, landing: str, registry: DataFrame,
 
 # spikes ------------------------------------------------------------------------------
 
+_SPIKE_COLUMNS = [*S.READING_COLUMNS, "temp_30min_avg", "temp_deviation"]
+
+
+def context_start(history: DataFrame, starts: DataFrame, preceding: int, first_window_minutes: int = 60,
+                  max_rounds: int = 24) -> DataFrame:
+    """Per site, a time from which at least ``preceding`` rows precede ``_from``.
+
+    Counts rows per site and minute in a window before ``_from`` (a small
+    aggregate), takes the latest minute at which the running count reaches
+    ``preceding``, and doubles the window for sites still short. A site
+    without that many earlier rows gets no bound (all of its history).
+    Returns (installation_id, _ctx_from) for the sites that have a bound.
+    """
+    spark = history.sparkSession
+    found = None
+    pending = starts
+    minutes = first_window_minutes
+    for _ in range(max_rounds):
+        lo = F.col("_from") - F.expr(f"INTERVAL {minutes} MINUTES")
+        recent = (history.join(F.broadcast(pending), "installation_id")
+                  .filter((F.col("timestamp") < F.col("_from")) & (F.col("timestamp") >= lo)))
+        per_minute = recent.groupBy("installation_id", F.date_trunc("minute", "timestamp").alias("_minute")) \
+            .agg(F.count(F.lit(1)).alias("_n"))
+        back = Window.partitionBy("installation_id").orderBy(F.col("_minute").desc()).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        enough = (per_minute.withColumn("_cum", F.sum("_n").over(back)).filter(F.col("_cum") >= preceding)
+                  .groupBy("installation_id").agg(F.max("_minute").alias("_ctx_from")))
+        enough = spark.createDataFrame(enough.collect(), "installation_id string, _ctx_from timestamp")
+        found = enough if found is None else found.unionByName(enough)
+        pending = pending.join(enough, "installation_id", "left_anti")
+        pending = spark.createDataFrame(pending.collect(), pending.schema)
+        if pending.isEmpty():
+            break
+        minutes *= 2
+    return found
+
+
 def rolling_spikes_stream(spark: SparkSession, landing: str, store: str, out: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, preceding: int = 30,
+                          threshold_c: float = 5.0) -> DataFrame:
     """Temperature spikes over a site's trailing 31 readings, kept exact as rows arrive.
 
-    Rows are appended to ``store`` (one folder per micro-batch, so a replay
-    overwrites its own copy). A row can land before rows stamped earlier, so
-    each batch recomputes the spikes of the sites it touched, over their
-    stored rows, and replaces those sites' spikes in ``out``, which is
-    partitioned by a hash bucket of the site so only touched buckets are
-    rewritten.
+    Each micro-batch is stored under ``store/batch_id=<id>`` by day (a replay
+    overwrites its own copy). A new row changes the frames of the rows after
+    it, so for each site in the batch the spikes are recomputed from its
+    earliest new reading on, with just enough earlier rows
+    (:func:`context_start`) to fill the first frames, and replace that
+    site's spikes from that time on in ``out`` (partitioned by day, only the
+    touched days rewritten). Rows arriving in time order touch only the
+    latest day or two.
     """
-    buckets = 64
-
-    def bucket(c: str = "installation_id"):
-        return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+    scratch = f"{checkpoint}-scratch"
+    stored_schema = T.StructType(S.READINGS.fields + [T.StructField("batch_id", T.LongType()),
+                                                      T.StructField("event_date", T.DateType())])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch.withColumn("site_bucket", bucket()), store, batch_id)
-        touched = batch.select(bucket().alias("site_bucket")).distinct()
-        history = (spark.read.schema(T.StructType(S.READINGS.fields + [T.StructField("site_bucket", T.IntegerType())]))
-                   .parquet(f"{store}/batch_id=*").join(F.broadcast(touched), "site_bucket", "left_semi"))
-        spikes = O.rolling_spikes(history).withColumn("site_bucket", bucket())
-        staged = f"{checkpoint}-scratch/spikes-{batch_id}"
-        spikes.write.mode("overwrite").parquet(staged)
-        fresh = spark.read.parquet(staged)
-        # Touched buckets are rewritten in full, including a bucket left with no spikes.
-        empty_ok = touched.join(fresh.select("site_bucket").distinct(), "site_bucket", "left_anti")
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("site_bucket").parquet(out))
-        for (b,) in empty_ok.collect():
-            (spark.createDataFrame([], fresh.drop("site_bucket").schema).write.mode("overwrite")
-             .parquet(f"{out}/site_bucket={b}"))
+        (batch.withColumn("event_date", F.to_date("timestamp")).write.mode("overwrite")
+         .partitionBy("event_date").parquet(f"{store}/batch_id={batch_id}"))
+        starts = batch.groupBy("installation_id").agg(F.min("timestamp").alias("_from"))
+        starts = spark.createDataFrame(starts.collect(), "installation_id string, _from timestamp")
+        if starts.isEmpty():
+            return
+        history = spark.read.schema(stored_schema).parquet(store)
+        bounds = starts.join(context_start(history, starts, preceding), "installation_id", "left")
+        lowest = bounds.agg(F.min(F.coalesce("_ctx_from", "_from")), F.max(F.col("_ctx_from").isNull())).first()
+        scope = history.join(F.broadcast(bounds), "installation_id")
+        if not lowest[1]:
+            scope = scope.filter(F.col("event_date") >= F.to_date(F.lit(lowest[0])))
+        scope = scope.filter(F.col("_ctx_from").isNull() | (F.col("timestamp") >= F.col("_ctx_from")))
+        fresh = (O.rolling_spikes(scope.select(*S.READING_COLUMNS), preceding=preceding, threshold_c=threshold_c)
+                 .join(F.broadcast(starts), "installation_id")
+                 .filter(F.col("timestamp") >= F.col("_from")).drop("_from")
+                 .withColumn("event_date", F.to_date("timestamp")))
+        fresh.write.mode("overwrite").parquet(f"{scratch}/fresh-{batch_id}")
+        fresh = spark.read.parquet(f"{scratch}/fresh-{batch_id}")
+        old = read_parquet_if_any(spark, out)
+        if old is not None:
+            stale = F.col("_from").isNotNull() & (F.col("timestamp") >= F.col("_from"))
+            replaced = old.join(F.broadcast(starts), "installation_id", "left")
+            days = (replaced.filter(stale).select("event_date")
+                    .unionByName(fresh.select("event_date")).distinct())
+            kept = (replaced.filter(~stale | F.col("_from").isNull()).drop("_from")
+                    .join(F.broadcast(days), "event_date", "left_semi"))
+            merged = kept.select(*_SPIKE_COLUMNS, "event_date").unionByName(fresh.select(*_SPIKE_COLUMNS, "event_date"))
+        else:
+            days = fresh.select("event_date").distinct()
+            merged = fresh.select(*_SPIKE_COLUMNS, "event_date")
+        merged.write.mode("overwrite").parquet(f"{scratch}/merged-{batch_id}")
+        staged = spark.read.parquet(f"{scratch}/merged-{batch_id}")
+        # The touched days are few (the batch's time span); list them before rewriting.
+        touched_days = {r[0] for r in days.collect()}
+        written_days = {r[0] for r in staged.select("event_date").distinct().collect()}
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(out))
+        for day in sorted(touched_days - written_days):
+            (spark.createDataFrame([], staged.drop("event_date").schema).write.mode("overwrite")
+             .parquet(f"{out}/event_date={day.isoformat()}"))
 
     run(landed(spark, landing, S.READINGS, files_per_batch), checkpoint, on_batch)
-    return _read_result(spark, out, [*S.READING_COLUMNS, "temp_30min_avg", "temp_deviation"])
+    return _read_result(spark, out, _SPIKE_COLUMNS)
