@@ -19,6 +19,7 @@ leaves a half-replaced partition and a table can be rewritten from itself.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -79,7 +80,8 @@ class Warehouse:
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """A new, empty warehouse in a run folder under the shared folder."""
         path = new_run_dir(spark, label)
-        return cls(spark, f"coldchain_{label}_{uuid.uuid4().hex[:10]}", path)
+        safe = re.sub(r"[^0-9A-Za-z_]", "_", label)
+        return cls(spark, f"coldchain_{safe}_{uuid.uuid4().hex[:10]}", path)
 
     # names and reads -----------------------------------------------------
 
