@@ -53,7 +53,9 @@ def mean(c: str | Column, decimals: int = MEAN_DECIMALS) -> Column:
     x = col(c)
     scale = 10 ** decimals
     clean = F.when(~F.isnan(x), x)
-    scaled = F.try_sum(F.round(clean * F.lit(float(scale))).cast("long"))
+    # rint is a plain machine rounding; for values with at most ``decimals``
+    # places the scaled value is within rounding error of a whole number.
+    scaled = F.try_sum(F.rint(clean * F.lit(float(scale))).cast("long"))
     exact = F.try_divide(scaled.cast("decimal(38,0)"),
                          (F.count(clean) * F.lit(scale)).cast("decimal(38,0)")).cast("double")
     return (F.when(F.max(F.isnan(x)), F.lit(float("nan")))

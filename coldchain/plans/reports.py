@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldchain.operators import gold_reports as G
+from coldchain.operators import health as H
 from coldchain.operators import kpis as K
 from coldchain.operators import operations as O
 from coldchain.operators import prepare as P
@@ -245,3 +246,9 @@ def automatic_alerts(spark: SparkSession, folder: str, gap_minutes: int = 5) ->
     """Alarm episodes per site and type, the rows an alerting service pushes to operators."""
     t = Tables(spark, folder)
     return O.alarm_episodes(t.readings, t.registry, gap_minutes=gap_minutes)
+
+
+def failure_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily failure-risk score per registered site from its own trailing baseline."""
+    t = Tables(spark, folder)
+    return H.failure_risk(t.readings, t.registry)

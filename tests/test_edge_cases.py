@@ -340,3 +340,36 @@ def test_exact_mean_rounds_ties_and_keeps_nan_and_null_rules(spark):
     empty = spark.createDataFrame([(None,)], "x double").agg(mean("x").alias("m")).first().m
     assert empty is None
     assert df.agg(F.avg("x")).first()[0] == pytest.approx(-19.785)
+
+
+def test_failure_risk_matches_brute_force(spark):
+    import random
+    import numpy as np
+    import pandas as pd
+    from coldchain.operators.health import INDICATORS, daily_health, failure_risk
+
+    rnd = random.Random(9)
+    rows = []
+    for day in range(30):
+        for m in range(0, 1440, 60):
+            worse = day >= 25
+            rows.append({"minute": day * 1440 + m, "compressor_status": rnd.random() < (0.95 if worse else 0.6),
+                         "power_consumption_kw": rnd.uniform(4, 5) + (3 if worse else 0),
+                         "temp_cabinet": 4 + rnd.uniform(-0.5, 0.5) + (2 if worse else 0),
+                         "pressure_discharge": 13 + rnd.uniform(0, 1), "pressure_suction": 2.5,
+                         "alarm_high_temp": worse and rnd.random() < 0.5})
+    r = readings(spark, rows)
+    reg = registry(spark, [{"target_operation_temp": 4.0}])
+    got = failure_risk(r, reg).toPandas().sort_values("day").reset_index(drop=True)
+    d = daily_health(r, reg).toPandas().sort_values("day").reset_index(drop=True)
+    score = np.zeros(len(d), dtype=int)
+    for ind in INDICATORS:
+        prev = d[ind].shift(1).rolling(14, min_periods=1)
+        mu, sd, n = prev.mean(), prev.std(), d[ind].shift(1).rolling(14, min_periods=1).count()
+        zs = ((d[ind] - mu) / sd).where((n >= 7) & (sd > 0))
+        assert np.allclose(got[f"{ind}_z"].astype(float), zs.astype(float), equal_nan=True)
+        score += (zs > 2).fillna(False).astype(int).to_numpy()
+    assert list(got["risk_score"]) == list(score)
+    onset = pd.Timestamp(2025, 2, 4).date()  # the first degraded day
+    assert got.loc[got.day == onset, "risk_level"].item() == "at_risk"
+    assert (got.loc[got.day < onset, "risk_level"] != "at_risk").all()
