@@ -220,16 +220,23 @@ def deduplicate_readings(r: DataFrame) -> DataFrame:
     return latest_per_id(r.select(*S.READING_COLUMNS))
 
 
-def new_readings(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Insert-only merge: valid batch rows whose id is not stored, one per id.
+def not_stored(batch: DataFrame, stored: DataFrame, key: str = "measurement_id") -> DataFrame:
+    """Rows of ``batch`` whose ``key`` does not occur in ``stored``.
 
-    The anti join against the stored ids is a shuffle join on the id; Spark
-    broadcasts the smaller side when it fits.
+    The stored keys are first narrowed to the batch's keys with a semi join,
+    whose build side is the batch (Spark broadcasts it when it fits the
+    threshold), so the stored table is scanned column-wise instead of being
+    shuffled; the batch then anti-joins the few keys that matched.
     """
+    keys = batch.select(key).distinct()
+    seen = stored.select(key).join(keys, key, "left_semi")
+    return batch.join(seen, key, "left_anti")
+
+
+def new_readings(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Insert-only merge: valid batch rows whose id is not stored, one per id."""
     ok = batch.filter(required_present(S.REQUIRED[S.READINGS_TABLE]))
-    one = latest_per_id(ok)
-    stored_ids = stored.select("measurement_id")
-    return one.join(stored_ids, "measurement_id", "left_anti").select(*batch.columns)
+    return not_stored(latest_per_id(ok), stored).select(*batch.columns)
 
 
 def latest_watermark(watermarks: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def ingest_readings(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
         if mine is None:
             # First attempt of this batch: decide once which ids it adds or supersedes.
             earlier = read_parquet_if_any(spark, ledger)
-            fresh = latest.join(stored.select("measurement_id"), "measurement_id", "left_anti")
+            fresh = P.not_stored(latest, stored)
             decided = fresh.select("measurement_id", "ingestion_timestamp", "event_date",
                                    F.lit("new").alias("kind"))
             if earlier is not None:
@@ -84,9 +84,8 @@ def ingest_readings(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
                                                            F.lit("newer").alias("kind")))
             write_batch_folder(decided, ledger, batch_id)
             mine = spark.read.parquet(mine_path)
-        add = (latest.join(mine.filter(F.col("kind") == "new").select("measurement_id"), "measurement_id",
-                           "left_semi")
-               .join(stored.select("measurement_id"), "measurement_id", "left_anti"))
+        add = P.not_stored(latest.join(mine.filter(F.col("kind") == "new").select("measurement_id"),
+                                       "measurement_id", "left_semi"), stored)
         wh.append(S.READINGS_TABLE, add)
         newer = latest.join(mine.filter(F.col("kind") == "newer").select("measurement_id"), "measurement_id",
                             "left_semi")
