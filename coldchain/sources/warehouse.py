@@ -171,7 +171,9 @@ class Warehouse:
             return (df.repartitionByRange("event_date", "installation_id", "timestamp")
                     .sortWithinPartitions("event_date", "installation_id", "timestamp"))
         if part:
-            return df.repartition(part)
+            # Ranges of (month, site): a month is spread over many files, clustered by site.
+            return (df.repartitionByRange(part, "installation_id")
+                    .sortWithinPartitions(part, "installation_id"))
         return df
 
     def append(self, table: str, df: DataFrame) -> None:
