@@ -178,23 +178,29 @@ def monthly_kpis_stream(spark: SparkSession, landing: str, registry: DataFrame,
 _SPIKE_COLUMNS = [*S.READING_COLUMNS, "temp_30min_avg", "temp_deviation"]
 
 
-def context_start(history: DataFrame, starts: DataFrame, preceding: int, first_window_minutes: int = 60,
-                  max_rounds: int = 24) -> DataFrame:
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, so later steps reuse the result."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def context_start(history: DataFrame, starts: DataFrame, preceding: int, scratch: str,
+                  first_window_minutes: int = 60, max_rounds: int = 24) -> DataFrame:
     """Per site, a time from which at least ``preceding`` rows precede ``_from``.
 
     Counts rows per site and minute in a window before ``_from`` (a small
     aggregate), takes the latest minute at which the running count reaches
-    ``preceding``, and doubles the window for sites still short. A site
+    ``preceding``, and doubles the window for the sites still short. A site
     without that many earlier rows gets no bound (all of its history).
-    Returns (installation_id, _ctx_from) for the sites that have a bound.
+    Returns (installation_id, _ctx_from) for the sites that have a bound;
+    intermediate tables are staged under ``scratch``, not collected.
     """
-    spark = history.sparkSession
     found = None
     pending = starts
     minutes = first_window_minutes
-    for _ in range(max_rounds):
+    for round_ in range(max_rounds):
         lo = F.col("_from") - F.expr(f"INTERVAL {minutes} MINUTES")
-        recent = (history.join(F.broadcast(pending), "installation_id")
+        recent = (history.join(pending, "installation_id")
                   .filter((F.col("timestamp") < F.col("_from")) & (F.col("timestamp") >= lo)))
         per_minute = recent.groupBy("installation_id", F.date_trunc("minute", "timestamp").alias("_minute")) \
             .agg(F.count(F.lit(1)).alias("_n"))
@@ -202,10 +208,9 @@ def context_start(history: DataFrame, starts: DataFrame, preceding: int, first_w
             Window.unboundedPreceding, Window.currentRow)
         enough = (per_minute.withColumn("_cum", F.sum("_n").over(back)).filter(F.col("_cum") >= preceding)
                   .groupBy("installation_id").agg(F.max("_minute").alias("_ctx_from")))
-        enough = spark.createDataFrame(enough.collect(), "installation_id string, _ctx_from timestamp")
+        enough = _stage(enough, f"{scratch}/enough-{round_}")
         found = enough if found is None else found.unionByName(enough)
-        pending = pending.join(enough, "installation_id", "left_anti")
-        pending = spark.createDataFrame(pending.collect(), pending.schema)
+        pending = _stage(pending.join(enough, "installation_id", "left_anti"), f"{scratch}/pending-{round_}")
         if pending.isEmpty():
             break
         minutes *= 2
@@ -233,19 +238,20 @@ def rolling_spikes_stream(spark: SparkSession, landing: str, store: str, out: st
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("event_date", F.to_date("timestamp")).write.mode("overwrite")
          .partitionBy("event_date").parquet(f"{store}/batch_id={batch_id}"))
-        starts = batch.groupBy("installation_id").agg(F.min("timestamp").alias("_from"))
-        starts = spark.createDataFrame(starts.collect(), "installation_id string, _from timestamp")
+        work = f"{scratch}/batch-{batch_id}"
+        starts = _stage(batch.groupBy("installation_id").agg(F.min("timestamp").alias("_from")), f"{work}/starts")
         if starts.isEmpty():
             return
         history = spark.read.schema(stored_schema).parquet(store)
-        bounds = starts.join(context_start(history, starts, preceding), "installation_id", "left")
+        bounds = _stage(starts.join(context_start(history, starts, preceding, work), "installation_id", "left"),
+                        f"{work}/bounds")
         lowest = bounds.agg(F.min(F.coalesce("_ctx_from", "_from")), F.max(F.col("_ctx_from").isNull())).first()
-        scope = history.join(F.broadcast(bounds), "installation_id")
+        scope = history.join(bounds, "installation_id")
         if not lowest[1]:
             scope = scope.filter(F.col("event_date") >= F.to_date(F.lit(lowest[0])))
         scope = scope.filter(F.col("_ctx_from").isNull() | (F.col("timestamp") >= F.col("_ctx_from")))
         fresh = (O.rolling_spikes(scope.select(*S.READING_COLUMNS), preceding=preceding, threshold_c=threshold_c)
-                 .join(F.broadcast(starts), "installation_id")
+                 .join(starts, "installation_id")
                  .filter(F.col("timestamp") >= F.col("_from")).drop("_from")
                  .withColumn("event_date", F.to_date("timestamp")))
         fresh.write.mode("overwrite").parquet(f"{scratch}/fresh-{batch_id}")
@@ -253,7 +259,7 @@ def rolling_spikes_stream(spark: SparkSession, landing: str, store: str, out: st
         old = read_parquet_if_any(spark, out)
         if old is not None:
             stale = F.col("_from").isNotNull() & (F.col("timestamp") >= F.col("_from"))
-            replaced = old.join(F.broadcast(starts), "installation_id", "left")
+            replaced = old.join(starts, "installation_id", "left")
             days = (replaced.filter(stale).select("event_date")
                     .unionByName(fresh.select("event_date")).distinct())
             kept = (replaced.filter(~stale | F.col("_from").isNull()).drop("_from")
