@@ -39,14 +39,20 @@ def active_sites(registry: DataFrame, *extra: str) -> DataFrame:
 
 
 def with_fleet_ratio(k: DataFrame, month: str = "report_month", value: str = "energy_per_sqm",
-                     out: str = "energy_efficiency_ratio") -> DataFrame:
+                     out: str = "energy_efficiency_ratio", *, materialized: bool = False) -> DataFrame:
     """Add ``out``: ``value`` over the unweighted mean of ``value`` in its month.
 
-    The mean is a window over the month's site rows. Its input is already
-    aggregated (one row per site and month), so the shuffle is small, and
-    the readings are scanned once; a separate aggregate joined back would
-    make Spark scan the readings a second time.
+    By default the mean is a window over the month's site rows: the input is
+    already aggregated (one row per site and month), the shuffle is small and
+    the readings are scanned once (a separate aggregate joined back would make
+    Spark scan them a second time). When ``k`` is ``materialized`` (staged by
+    the caller), the month means are an aggregate of it, one row per month
+    and broadcast back, so no task holds a whole month.
     """
+    if materialized:
+        means = k.groupBy(month).agg(F.avg(value).alias("_fleet_mean"))
+        return (k.join(F.broadcast(means), month, "left")
+                .withColumn(out, ratio(value, "_fleet_mean")).drop("_fleet_mean"))
     mean = F.avg(value).over(Window.partitionBy(month))
     return k.withColumn(out, ratio(F.col(value), mean))
 
@@ -99,8 +105,12 @@ def monthly_kpis(readings: DataFrame, registry: DataFrame, *, cycle_hours: float
 
 
 def finish_monthly_kpis(agg: DataFrame, *, cycle_hours: float = 2.0, defrost_minutes: float = 20.0,
-                        ambient_c: float = 20.0) -> DataFrame:
-    """KPI formulas over :func:`site_month_aggregate` rows, with the fleet ratio."""
+                        ambient_c: float = 20.0, materialized: bool = False) -> DataFrame:
+    """KPI formulas over :func:`site_month_aggregate` rows, with the fleet ratio.
+
+    ``materialized`` says ``agg`` was staged by the caller (see
+    :func:`with_fleet_ratio`).
+    """
     runtime = per_hour("_on")
     k = agg.select(
         "installation_id", "report_month", "total_energy_kwh",
@@ -115,7 +125,7 @@ def finish_monthly_kpis(agg: DataFrame, *, cycle_hours: float = 2.0, defrost_min
         "alarm_count",
         _cop(ambient_c).alias("cop_estimated"),
     )
-    return with_fleet_ratio(k).select(*MONTHLY_KPI_COLUMNS)
+    return with_fleet_ratio(k, materialized=materialized).select(*MONTHLY_KPI_COLUMNS)
 
 
 def kpi_scorecard(readings: DataFrame, registry: DataFrame, *, ambient_c: float = 20.0) -> DataFrame:

@@ -183,7 +183,10 @@ def monthly_kpi_job(wh: Warehouse, run_time: dt.datetime, months: DataFrame | No
         if days is None:
             return wh.spark.createDataFrame([], S.KPI)
         readings = readings.filter(days)
-    k = K.monthly_kpis(readings, wh.table(S.REGISTRY_TABLE))
+    # The site-month aggregate is staged once, so the fleet means are a small
+    # aggregate of the staged rows rather than a window holding whole months.
+    agg = wh.stage(K.site_month_aggregate(readings, wh.table(S.REGISTRY_TABLE)), "site-months")
+    k = K.finish_monthly_kpis(agg, materialized=True)
     return wh.replace_partitions(S.KPI_TABLE, _kpi_rows(k, run_time)).select(*S.KPI_COLUMNS)
 
 

@@ -42,7 +42,8 @@ def upsert_partitions(df: DataFrame, path: str, keys: list[str], partition: str,
     """
     spark = df.sparkSession
     stage = f"{scratch}/upsert-{uuid.uuid4().hex[:12]}"
-    stored = read_parquet_if_any(spark, path)
+    # Read with the batch's schema, so partition values keep their type.
+    stored = read_parquet_if_any(spark, path, df.schema)
     if stored is not None:
         touched = df.select(partition).distinct()
         new_keys = df.select(*[F.col(k).alias(f"_new_{k}") for k in keys])

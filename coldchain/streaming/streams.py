@@ -112,14 +112,16 @@ def hourly_metrics_stream(spark: SparkSession, landing: str, out: str, checkpoin
 
     Rows later than ``lateness`` behind the latest event time are dropped
     by the watermark, which also closes windows so their state is freed.
-    Updated windows are upserted into ``out`` (partitioned by day).
+    Windows are emitted as they change and upserted into ``out``, which is
+    partitioned by hour, so a micro-batch rewrites only the hours it touched
+    and the table always holds every window, open or closed.
     """
     stream = landed(spark, landing, S.READINGS, files_per_batch).withWatermark("timestamp", lateness)
     metrics = O.hourly_metrics(stream, every=None, energy="delta", streaming=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("hour"))
-        upsert_partitions(rows, out, ["installation_id", "hour"], "day", f"{checkpoint}-scratch")
+        rows = batch.withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
+        upsert_partitions(rows, out, ["installation_id", "hour"], "hour_key", f"{checkpoint}-scratch")
 
     run(metrics, checkpoint, on_batch, output_mode="update")
     return _read_result(spark, out, O.HOURLY_METRIC_COLUMNS)
@@ -132,8 +134,8 @@ def alarm_hours_stream(spark: SparkSession, landing: str, registry: DataFrame, o
     hours = O.alarm_hour_aggregates(stream, streaming=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = O.alarm_report(batch, registry).withColumn("day", F.col("date"))
-        upsert_partitions(rows, out, ["installation_id", "hour"], "day", f"{checkpoint}-scratch")
+        rows = O.alarm_report(batch, registry).withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
+        upsert_partitions(rows, out, ["installation_id", "hour"], "hour_key", f"{checkpoint}-scratch")
 
     run(hours, checkpoint, on_batch, output_mode="update")
     return _read_result(spark, out, O.ALARM_ANALYSIS_COLUMNS)
