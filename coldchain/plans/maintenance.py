@@ -11,6 +11,7 @@ run stopped half-way and started again ends in the same state.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -197,13 +198,35 @@ def dedupe_kpi_history(wh: Warehouse) -> DataFrame:
     return wh.table(S.KPI_TABLE)
 
 
-def restate_kpi_month(wh: Warehouse, month: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
-    """Recompute the efficiency ratio of one stored month in place."""
+def update_month(wh: Warehouse, month: dt.date,
+                 change: Callable[[DataFrame], DataFrame] | dict[str, F.Column]) -> DataFrame:
+    """Rewrite the stored KPI rows of one month; other months are untouched.
+
+    ``change`` maps the month's rows to their new version, or assigns
+    columns (name to expression). Only that month's partition is rewritten,
+    from a staged copy. Returns the whole table after the update.
+    """
     rows = wh.table(S.KPI_TABLE).filter(F.col("report_month") == F.lit(month))
-    wh.replace_partitions(S.KPI_TABLE, G.restate_efficiency_ratio(rows))
+    updated = change(rows) if callable(change) else rows.withColumns(change)
+    wh.replace_partitions(S.KPI_TABLE, updated.select(*S.KPI_COLUMNS))
     return wh.table(S.KPI_TABLE)
 
 
+def restate_kpi_month(wh: Warehouse, month: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Recompute the efficiency ratio of one stored month in place."""
+    return update_month(wh, month, G.restate_efficiency_ratio)
+
+
+def land_batch(wh: Warehouse, batch: DataFrame) -> None:
+    """Land a batch in the staging table (same columns as the readings) for checks.
+
+    Columns newer gateways send are added to the staging table first.
+    """
+    extra = [f for f in batch.schema.fields if f.name not in wh.table(S.STAGING_TABLE).columns]
+    wh.add_columns(S.STAGING_TABLE, extra)
+    wh.append(S.STAGING_TABLE, batch)
+
+
 def incremental_kpi_refresh(wh: Warehouse, as_of: dt.date, run_time: dt.datetime, *,
                             lookback_days: int = 7) -> DataFrame:
     """Append staged rows that arrived after the watermark and refresh their months.

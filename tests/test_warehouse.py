@@ -113,3 +113,17 @@ def test_export_round_trip(spark, tmp_path):
     assert len(back) == 1 and back[0].readings == 5 and back[0].total_energy_kwh == 4.0
     header = next((tmp_path / "report").glob("part-*.csv")).read_text().splitlines()[0]
     assert header == "installation_id,date,total_energy_kwh,compressor_on_hours,compressor_off_hours,readings"
+
+
+def test_update_month_assigns_columns_in_one_partition(spark, wh):
+    wh.append(S.KPI_TABLE, kpis(spark, [{"installation_id": "A"},
+                                        {"installation_id": "A", "report_month": dt.date(2024, 9, 1)}]))
+    out = M.update_month(wh, dt.date(2024, 10, 1), {"calculation_source": F.lit("manual")}).collect()
+    got = {r.report_month: r.calculation_source for r in out}
+    assert got == {dt.date(2024, 10, 1): "manual", dt.date(2024, 9, 1): "test"}
+
+
+def test_land_batch_adds_new_columns(spark, wh):
+    batch = readings(spark, [{}]).withColumn("firmware_version", F.lit("3.0"))
+    M.land_batch(wh, batch)
+    assert wh.table(S.STAGING_TABLE).first().firmware_version == "3.0"
