@@ -172,7 +172,10 @@ def enrich_raw_readings(r: DataFrame, registry: DataFrame, *, voltage: float = 2
     """
     base = r.select("measurement_id", "installation_id", "timestamp", "power_consumption_kw",
                     "ingestion_timestamp", "temp_cabinet", "pressure_suction")
-    summed = running_sum(base, "installation_id", METER_ORDER, "power_consumption_kw", "_power_sum")
+    # Repeated readings that differ in temperature or pressure get their flags from
+    # those values, so they also settle the order among otherwise tied rows.
+    order = (*METER_ORDER, "temp_cabinet", "pressure_suction")
+    summed = running_sum(base, "installation_id", order, "power_consumption_kw", "_power_sum")
     p = F.col("power_consumption_kw")
     cur = phase_current(p, voltage, power_factor)
     enriched = summed.select(

@@ -314,7 +314,7 @@ def test_alarm_episodes_match_brute_force(spark):
     long = []
     for flag, kind in (("alarm_high_temp", "temperature"), ("alarm_low_pressure", "low_pressure"),
                        ("alarm_high_pressure", "high_pressure")):
-        sel = pdf[pdf[flag].fillna(False).astype(bool)]
+        sel = pdf[pdf[flag].eq(True)]
         long += [{"installation_id": s, "alarm_type": kind, "timestamp": t}
                  for s, t in zip(sel["installation_id"], sel["timestamp"])]
     import pandas as pd
