@@ -406,21 +406,33 @@ def alarm_episodes(readings: DataFrame, registry: DataFrame, *, gap_minutes: int
 
     Alarm rows of one type at one site belong to one episode while each
     follows the previous within ``gap_minutes``. Each episode gives its first
-    and last alarm reading, the alarm minutes (rows) in it and a severity
-    with the alarm view's bands (<= 5 minor, <= 15 moderate, else critical).
-    Sessions are built with ``session_window``, which merges sessions on the
-    map side before the shuffle, so a site with very many alarm rows is not
-    sorted whole in one task. Sites join the registry as in the alarm view.
+    and last alarm reading, the alarm rows in it and a severity with the
+    alarm view's bands (<= 5 minor, <= 15 moderate, else critical).
+
+    Alarm rows are first collapsed to one row per site, type and minute (a
+    hash aggregate that combines on the map side, so a site sending many
+    rows per minute shrinks before any shuffle); rows of one minute are
+    always in one episode. Episodes are then found on the collapsed rows,
+    at most one per minute of history, with a lag over the site and type.
+    Sites join the registry as in the alarm view.
     """
     kinds = F.array_compact(F.array(
         F.when(F.col("alarm_high_temp"), F.lit("temperature")),
         F.when(F.col("alarm_low_pressure"), F.lit("low_pressure")),
         F.when(F.col("alarm_high_pressure"), F.lit("high_pressure"))))
-    typed = (readings.select("installation_id", "timestamp", F.explode(kinds).alias("alarm_type")))
-    episodes = (typed.groupBy("installation_id", "alarm_type",
-                              F.session_window("timestamp", f"{gap_minutes} minutes"))
-                .agg(F.min("timestamp").alias("episode_start"), F.max("timestamp").alias("episode_last"),
-                     F.count(F.lit(1)).alias("alarm_minutes")))
+    typed = readings.select("installation_id", "timestamp", F.explode(kinds).alias("alarm_type"))
+    minutes = (typed.groupBy("installation_id", "alarm_type", F.date_trunc("minute", "timestamp").alias("_minute"))
+               .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
+                    F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("installation_id", "alarm_type").orderBy("_minute")
+    prev_last = F.lag("_last").over(w)
+    starts = F.when(prev_last.isNull() | (F.col("_first") > prev_last + F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1) \
+        .otherwise(0)
+    numbered = minutes.withColumn("_start", starts).withColumn(
+        "_episode", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    episodes = (numbered.groupBy("installation_id", "alarm_type", "_episode")
+                .agg(F.min("_first").alias("episode_start"), F.max("_last").alias("episode_last"),
+                     F.sum("_n").alias("alarm_minutes")))
     severity = bands("alarm_minutes", [("<=", 5, "minor"), ("<=", 15, "moderate")], "critical")
     j = episodes.join(registry.select("installation_id", "city", "cabinet_type"), "installation_id", "left")
     return j.select("installation_id", "alarm_type", "episode_start", "episode_last", "alarm_minutes",
