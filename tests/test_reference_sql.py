@@ -22,7 +22,13 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     assert diff(df.columns, rows, cols, expected) == []
 
 
+STREAM_JOBS = {"stream_ingest_readings": "ingest_readings", "stream_monthly_kpis": "monthly_kpis_stream",
+               "stream_rolling_spikes": "rolling_spikes_stream"}
+
+
 def test_every_sql_file_has_a_query():
     from coldchain.plans import maintenance as M
-    missing = [n for n in SQL if not hasattr(R, n) and not hasattr(M, n)]
+    from coldchain.streaming import streams as ST
+    missing = [n for n in SQL if not hasattr(R, n) and not hasattr(M, n)
+               and not hasattr(ST, STREAM_JOBS.get(n, n))]
     assert missing == []
