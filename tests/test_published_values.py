@@ -1,10 +1,10 @@
-"""The source application's published dashboard figures, on a noise-free demo-shaped week.
+"""Known dashboard figures of a noise-free demo week.
 
 Three sites (fruit 850 m² at 4 °C, meat 720 m² at 2 °C, frozen 950 m² at -18 °C) report one
 reading per minute for seven days from 2024-01-01. The compressor is off every 20th minute;
 power is the site's base load (4, 5 or 10 kW) while it runs and 0 otherwise; defrost runs
 for the first 20 minutes of every 360; the cabinet stays at its base temperature (5, 2.5 and
--18 °C). The published figures are 3,035 kWh, 1.18 kWh/m², 455 USD and a COP of 3.87.
+-18 °C). The dashboard shows 3,035 kWh, 1.18 kWh/m², 455 USD and a COP of 3.87 for that week.
 """
 
 from __future__ import annotations
