@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldchain.llm import subword
+from coldchain.llm import contamination, subword, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,13 @@ def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number of ids, digest of the ids and digest of the decoded text of every document."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return subword.token_digests(documents, subword.load_model())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back: payload size and digest, and which page holds it."""
+    return web_archive.archived_pages(_table(spark, folder, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages within every document."""
+    return contamination.contamination_summary(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
