@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldchain.llm import contamination, subword, vector_links, web_archive
+from coldchain.llm import contamination, subword, toxicity, vector_links, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of every embedding."""
     return vector_links.vector_links(_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
