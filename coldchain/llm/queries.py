@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldchain.llm import contamination, subword, toxicity, vector_links, web_archive
+from coldchain.llm import contamination, set_join, subword, toxicity, vector_links, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic."""
     return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return set_join.near_duplicates(_table(spark, folder, "documents"))
