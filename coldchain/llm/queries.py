@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldchain.llm import contamination, set_join, subword, toxicity, vector_links, web_archive
+from coldchain.llm import contamination, line_dedup, set_join, subword, toxicity, vector_links, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return set_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of any document."""
+    return line_dedup.repeated_line_counts(_table(spark, folder, "documents"))

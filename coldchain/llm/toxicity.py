@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coldchain.llm import logistic
 from coldchain.llm.words import find_words, mix, span_hashes, text_blocks
@@ -114,21 +115,26 @@ def fit(texts: DataFrame, labels: DataFrame, rows: int = logistic.SAMPLE_ROWS, t
     return Model(chosen, w[:-1], float(w[-1]))
 
 
-def score(texts: DataFrame, model: Model) -> DataFrame:
-    """doc_id and score (0 to 1, higher: more likely toxic) of every whole text; NULL reads as empty."""
+def score(texts: DataFrame, model: Model, columns: list[str]) -> DataFrame:
+    """The given columns and the score (0 to 1, higher: more likely toxic) of every whole text.
+
+    NULL reads as empty. A column named score is replaced.
+    """
     sent = texts.sparkSession.sparkContext.broadcast(model)
-    key = texts.schema["doc_id"].dataType.simpleString()
+    columns = [c for c in columns if c != "score"]
+    schema = T.StructType([*(texts.schema[c] for c in columns), T.StructField("score", T.DoubleType())])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, wanted = np.zeros(1 << FEATURE_BITS, np.float32), np.zeros(1 << FEATURE_BITS, dtype=bool)
         weights[sent.value.features], wanted[sent.value.features] = sent.value.weights, True
         for batch in batches:
-            for first, last, data, offsets in text_blocks(batch.column(1)):
+            for first, last, data, offsets in text_blocks(batch.column(0)):
                 text, features = text_features(data, offsets, wanted)
                 total = np.bincount(text, weights=weights[features], minlength=last - first) + sent.value.intercept
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(logistic.sigmoid(total))], ["doc_id", "score"])
+                kept = batch.slice(first, last - first).columns[1:]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(logistic.sigmoid(total))], schema.names)
 
-    return texts.select("doc_id", "text").mapInArrow(rate, f"doc_id {key}, score double")
+    return texts.select(F.col("text").alias("_text"), *columns).mapInArrow(rate, schema)
 
 
 #: Score from which a text counts as toxic.
@@ -143,4 +149,4 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document with a model that hasn't seen the labels of the held-out third."""
     model = fit(documents, labels.where(~held_out()))
-    return score(documents, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return score(documents, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
