@@ -15,8 +15,8 @@ one of its shingles), which count twice towards H + 1, or, if even that is too l
 Only pairs of two such documents need them, so they meet apart from the others.
 
 Candidates are verified on the full sets, in two steps that need few comparisons in large groups of
-copies but lose no link: first each document against the first one that it shares a key with; then,
-within each key, those pairs that are not connected yet.
+copies but lose no link: first each document against the most central one that it shares a key with;
+then, within each key, those pairs that are not connected yet and whose bitmaps leave it possible.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def set_keys(s: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarr
             shorter = sizes[part] > 1
             apart = mix(space + np.uint64(1 << 60))
             keys += [mix(content + apart), mix(content[part] - mixed + apart[part])[shorter]]
-            costs += [cost, cost[part][shorter]]
+            costs += [np.zeros(len(key), np.int64), np.zeros(int(shorter.sum()), np.int64)]  # equal for equal keys
         else:
             keys.append(mix(mixed + np.uint64(band)))
             costs.append(frequency)
@@ -164,6 +164,41 @@ def _keys(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> Data
     return documents.mapInArrow(emit, "key long, doc long, n int, groups int")
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parity bitmaps: each shingle of the set flips one bit, at least four times as many as shingles.
+
+    Two bitmaps differ in no more bits than the sets do in shingles. Halves can be folded together,
+    which keeps that true, so bitmaps of different length compare.
+    """
+    for batch in batches:
+        made = []
+        for _, sets in shingle_sets(batch.column(batch.schema.get_field_index("text"))):
+            for s in sets:
+                bits = 1 << max(6, (4 * len(s) - 1).bit_length())
+                flips = np.bincount((mix(s) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+                made.append(np.packbits(flips.astype(bool)).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index("doc_id")), pa.array(made, pa.binary())], ["doc", "sketch"])
+
+
+def _open_pairs(table: pa.Table) -> pa.Table:
+    """Pairs of documents under one key that aren't connected yet and may still be similar enough."""
+    doc, n, component, part = (table[c].to_numpy().astype(np.int64) for c in ("doc", "n", "component", "part"))
+    sketches = table["sketch"].to_pylist()
+    size = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, dtype=np.uint64).reshape(-1, size // 8), axis=0) for x in sketches])
+    apart = table["i"][0] != table["j"][0]
+    a, b = [], []
+    for i in range(len(doc) - 1):
+        rest = slice(i + 1, None)
+        may = (component[rest] != component[i]) & (np.minimum(n[rest], n[i]) * 100 >= np.maximum(n[rest], n[i]) * PERCENT)
+        near = np.flatnonzero(may & (part[rest] != part[i]) if apart else may) + i + 1
+        differ = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = near[differ * (100 + PERCENT) <= (n[near] + n[i]) * (100 - PERCENT)]
+        a.append(np.minimum(doc[near], doc[i]))
+        b.append(np.maximum(doc[near], doc[i]))
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)} if a else {"a": doc[:0], "b": doc[:0]})
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
 
@@ -202,22 +237,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     keys = _keys(documents, _frequent(described, sets.count())).withColumn("part", F.when(F.col("groups") > 1, F.expr("cast(pmod(xxhash64(doc), groups) as int)")).otherwise(0))
     together = Window.partitionBy("key", "part")
-    members = keys.withColumns({"hub": F.min("doc").over(together), "last": F.max("doc").over(together)}).where("last > hub or groups > 1")
-    members = staged(members.select("key", "doc", "n", "hub", "groups"), "shared-keys")
+    members = keys.withColumn("size", F.count("*").over(together)).where("size > 1 or groups > 1")
+    members = staged(members.select("key", "part", "groups", "doc", "n", "size"), "shared-keys")
     texts = staged(documents.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"), "candidate-texts")
 
-    across = members.where("groups > 1").groupBy("key").agg(F.min("hub").alias("a"))
-    across = members.where("groups > 1 and doc = hub").join(across, "key").select("a", F.col("doc").alias("b"))
-    pairs = members.where("doc > hub").groupBy(F.col("doc").alias("b")).agg(F.min("hub").alias("a")).select("a", "b")
-    links = staged(_verified(pairs.union(across).where("a < b").distinct(), texts).union(copies), "near-links")
+    # an original shares more keys with its copies than they do with each other, so it makes the best hub
+    weight = members.groupBy("doc").agg(F.sum(F.log2("size")).alias("weight"))
+    ranked = members.join(weight, "doc").select("key", "part", "doc", F.struct("weight", (-F.col("doc")).alias("minus")).alias("rank"))
+    hubs = ranked.groupBy("key", "part").agg(F.max("rank").alias("hub"))
+    best = hubs.groupBy("key").agg(F.max("hub").alias("best"))
+    near = members.select("key", "part", "doc").join(hubs, ["key", "part"]).groupBy("doc").agg(F.max("hub").alias("hub"))
+    pairs = near.select("doc", (-F.col("hub.minus")).alias("hub")).union(hubs.join(best, "key").where("hub != best").select(-F.col("hub.minus"), -F.col("best.minus")))
+    pairs = pairs.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
+    links = staged(_verified(pairs, texts).union(copies), "near-links")
     groups = connected(links)
 
-    placed = members.select("key", "doc", "n").join(groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    open_ = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = staged(placed.join(open_, "key"), "open-keys")
-    a, b = (placed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "n", "component"))) for side in "ab")
-    similar = (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
-    rest = a.join(b, "key").where(F.col("component_a") < F.col("component_b")).where(similar).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+    placed = members.join(groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    open_ = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.sum(F.xxhash64("doc").cast("decimal(20,0)")).alias("who"))
+    open_ = open_.where("low < high").groupBy("size", "who").agg(F.min("key").alias("key"))  # keys of the same documents need one look
+    placed = staged(placed.join(open_.select("key"), "key").select("key", "part", "groups", "doc", "n", "component"), "open-keys")
+    sketches = texts.join(placed.select(F.col("doc").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "doc long, sketch binary")
+    dealt = placed.join(sketches, "doc").withColumn("other", F.explode(F.expr("sequence(0, groups - 1)")))
+    dealt = dealt.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
+    rest = dealt.groupBy("key", "i", "j").applyInArrow(_open_pairs, "a long, b long").distinct()
     more = staged(_verified(rest, texts), "more-links")
     if not more.isEmpty():
         groups = connected(links.union(more))
