@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldchain.llm import contamination, line_dedup, set_join, subword, toxicity, vector_links, web_archive
+from coldchain.llm import contamination, line_dedup, set_join, site_quality, subword, toxicity, vector_links, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that repeat an earlier line of any document."""
     return line_dedup.repeated_line_counts(_table(spark, folder, "documents"))
+
+
+def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document given its text, its source and its language within the source.
+
+    Labels of the held-out third aren't learnt from.
+    """
+    labels = _table(spark, folder, "labels").where(~toxicity.held_out())
+    return site_quality.quality_scores(_table(spark, folder, "documents"), labels, host="source", section="lang")
