@@ -33,34 +33,13 @@ def round_to_long(c: str | Column) -> Column:
     return F.round(col(c)).cast("long")
 
 
-#: Decimal places kept exactly by :func:`mean`.
-MEAN_DECIMALS = 6
-#: Above this magnitude :func:`mean` falls back to a plain double mean.
-MEAN_EXACT_LIMIT = 1e9
-
-
-def mean(c: str | Column, decimals: int = MEAN_DECIMALS) -> Column:
-    """Mean of a double column, summed exactly, as the nearest double.
-
-    Readings carry a few decimals, so a plain double sum drifts and a mean
-    that is exactly a rounding tie (-19.785) can round the wrong way. Each
-    value is scaled by 10^decimals and summed as a long (exact for values
-    with at most that many decimals, and as fast as a double sum); one
-    decimal division per group gives the mean. NULLs are skipped; a NaN
-    makes the mean NaN; a group holding a value of magnitude 1e9 or more,
-    or whose scaled sum would overflow a long, uses the plain double mean.
+def mean(c: str | Column) -> Column:
+    """Mean of a column, to nine decimals.
+
+    Sums of doubles drift by less than that, so a mean that is a rounding tie
+    (-19.785) stays one in whatever order its rows were added.
     """
-    x = col(c)
-    scale = 10 ** decimals
-    clean = F.when(~F.isnan(x), x)
-    # rint is a plain machine rounding; for values with at most ``decimals``
-    # places the scaled value is within rounding error of a whole number.
-    scaled = F.try_sum(F.rint(clean * F.lit(float(scale))).cast("long"))
-    exact = F.try_divide(scaled.cast("decimal(38,0)"),
-                         (F.count(clean) * F.lit(scale)).cast("decimal(38,0)")).cast("double")
-    return (F.when(F.max(F.isnan(x)), F.lit(float("nan")))
-            .when(F.max(F.abs(clean)) >= F.lit(MEAN_EXACT_LIMIT), F.avg(x))
-            .otherwise(F.coalesce(exact, F.avg(x))))
+    return F.round(F.avg(col(c)), 9)
 
 
 def per_hour(count: str | Column) -> Column:

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldchain.session import new_run_dir
+
 
 def rank(df: DataFrame, value: str, out: str, within: Sequence[str] = (),
          slices: int | None = None) -> DataFrame:
@@ -30,7 +32,11 @@ def rank(df: DataFrame, value: str, out: str, within: Sequence[str] = (),
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rk_n"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc_nulls_first()]
+    # Range bounds are sampled anew each time a plan runs, so the slices are stored before they are used twice.
+    path = f"{new_run_dir(df.sparkSession, 'rank')}/slices"
     sliced = counts.repartitionByRange(n, *order).withColumn("_rk_slice", F.spark_partition_id())
+    sliced.write.parquet(path)
+    sliced = df.sparkSession.read.schema(sliced.schema).parquet(path)
     in_slice = Window.partitionBy(*keys, "_rk_slice").orderBy(F.col(value).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
     numbered = sliced.withColumn("_rk_before", F.coalesce(F.sum("_rk_n").over(in_slice), F.lit(0)))

@@ -100,6 +100,21 @@ def _promotable(batch: DataFrame, as_of: dt.datetime) -> DataFrame:
     return P.quality_filter(ok, as_of)
 
 
+#: Table of landed rows that lack a required value, beside the declared tables.
+QUARANTINE_TABLE = "rejected_rows"
+
+
+def store_quarantine(wh: Warehouse, rejected: DataFrame) -> None:
+    """Keep rejected rows for inspection, each distinct row once however often its batch is run.
+
+    Rows are stored as JSON with a digest, so batches with other columns share the table.
+    """
+    name = f"{wh.database}.{QUARANTINE_TABLE}"
+    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest STRING, row STRING) USING PARQUET")
+    rows = rejected.select(F.to_json(F.struct("*")).alias("row")).select(F.sha2("row", 256).alias("digest"), "row").distinct()
+    wh.stage(rows.join(wh.spark.table(name).select("digest"), "digest", "left_anti"), "quarantine").write.insertInto(name)
+
+
 def promote_staged_readings(wh: Warehouse, as_of: dt.datetime, batch: DataFrame | None = None) -> DataFrame:
     """Validate the landed batch and promote its new, plausible readings once.
 
@@ -112,6 +127,7 @@ def promote_staged_readings(wh: Warehouse, as_of: dt.datetime, batch: DataFrame
     if batch is None:
         batch = wh.table(S.STAGING_TABLE)
     wh.add_columns(S.READINGS_TABLE, S.FIRMWARE_COLUMNS.fields)
+    store_quarantine(wh, P.conform_readings(batch)[1])
     new = P.new_readings(_promotable(batch, _utc(as_of)), wh.table(S.READINGS_TABLE))
     staged = wh.stage(new.withColumn("event_date", F.to_date("timestamp")), "promote")
     wh.append(S.READINGS_TABLE, staged)
@@ -188,7 +204,12 @@ def monthly_kpi_job(wh: Warehouse, run_time: dt.datetime, months: DataFrame | No
     # aggregate of the staged rows rather than a window holding whole months.
     agg = wh.stage(K.site_month_aggregate(readings, wh.table(S.REGISTRY_TABLE)), "site-months")
     k = K.finish_monthly_kpis(agg, materialized=True)
-    return wh.replace_partitions(S.KPI_TABLE, _kpi_rows(k, run_time)).select(*S.KPI_COLUMNS)
+    written = wh.replace_partitions(S.KPI_TABLE, _kpi_rows(k, run_time)).select(*S.KPI_COLUMNS)
+    if months is not None:  # a month that has no rows any more goes too
+        found = {r[0] for r in written.select("report_month").distinct().collect()}
+        asked = {r[0] for r in months.select("report_month").distinct().collect()} - {None}
+        wh.drop_partitions(S.KPI_TABLE, sorted(m.isoformat() for m in asked - found))
+    return written
 
 
 def dedupe_kpi_history(wh: Warehouse) -> DataFrame:
@@ -297,9 +318,10 @@ def publish_dashboard_views(wh: Warehouse) -> DataFrame:
 def export_report_csv(readings: DataFrame, path: str, start: dt.date, end: dt.date) -> DataFrame:
     """Write the period report as a folder of CSV files with a header; read it back."""
     report = O.period_report(readings, start, end)
-    (report.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
-     .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").csv(path))
-    return readings.sparkSession.read.schema(report.schema).option("header", True).csv(path)
+    text = {"header": True, "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd", "escape": '"',
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    report.write.mode("errorifexists").options(nullValue="", **text).csv(path)
+    return readings.sparkSession.read.schema(report.schema).options(**text).csv(path)
 
 
 def end_to_end_refresh(wh: Warehouse, as_of: dt.date, run_time: dt.datetime) -> DataFrame:

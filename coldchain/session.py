@@ -54,8 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
-    context). If neither is set, as in a local test session, a fresh folder
-    is made and registered as the checkpoint directory.
+    context). If neither is set, a session on a single machine gets a fresh
+    temporary folder; on a cluster that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -64,6 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = tempfile.mkdtemp(prefix="coldchain-")
     spark.sparkContext.setCheckpointDir(conf_dir)
     return (spark.sparkContext.getCheckpointDir() or conf_dir).rstrip("/")

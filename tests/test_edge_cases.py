@@ -324,22 +324,19 @@ def test_alarm_episodes_match_brute_force(spark):
                                            d.to_pydatetime().replace(tzinfo=None), e) for a, b, c, d, e in want]
 
 
-def test_exact_mean_rounds_ties_and_keeps_nan_and_null_rules(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("values, digits, want", [
+    ([-19.78] * 120 + [-19.79] * 120 + [None], 2, -19.79),  # the mean -19.785 is a tie
+    ([2e9, 4e9], 2, 3e9),
+    ([1e-8, 1e-8], 8, 1e-8),
+    ([1.0, float("nan")], 2, float("nan")),
+    ([None], 2, None),
+])
+def test_reported_means_round_ties_at_any_magnitude(spark, values, digits, want):
     from coldchain.functions.columns import mean, round_half_away
 
-    # 120 readings of -19.78 and 120 of -19.79: the exact mean -19.785 is a tie.
-    vals = [(-19.78,)] * 120 + [(-19.79,)] * 120 + [(None,)]
-    df = spark.createDataFrame(vals, "x double")
-    row = df.agg(round_half_away(mean("x"), 2).alias("m")).first()
-    assert row.m == -19.79
-    nan = spark.createDataFrame([(1.0,), (float("nan"),)], "x double").agg(mean("x").alias("m")).first().m
-    assert nan != nan
-    big = spark.createDataFrame([(1e12,), (3e12,)], "x double").agg(mean("x").alias("m")).first().m
-    assert big == 2e12
-    empty = spark.createDataFrame([(None,)], "x double").agg(mean("x").alias("m")).first().m
-    assert empty is None
-    assert df.agg(F.avg("x")).first()[0] == pytest.approx(-19.785)
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.agg(round_half_away(mean("x"), digits)).first()[0]
+    assert got == want or (got != got and want != want)
 
 
 def test_failure_risk_matches_brute_force(spark):

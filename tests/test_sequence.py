@@ -71,3 +71,18 @@ def test_distributed_rank_matches_window_rank(spark):
     want_m = df.withColumn("r", F.rank().over(Window.partitionBy("month").orderBy(F.col("x").asc_nulls_first())))
     got_m = rank(df, "x", "r", within=["month"], slices=5)
     assert sorted((r.rid, r.r) for r in got_m.collect()) == sorted((r.rid, r.r) for r in want_m.collect())
+
+
+def test_rank_does_not_depend_on_exchange_reuse(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from coldchain.functions.ranking import rank
+
+    df = spark.range(50_000).select("id", F.rand(3).alias("x"))
+    want = df.select("id", F.rank().over(Window.orderBy("x")).alias("want"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert rank(df, "x", "r", slices=9).join(want, "id").where("r != want").count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

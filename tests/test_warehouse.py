@@ -127,3 +127,26 @@ def test_land_batch_adds_new_columns(spark, wh):
     batch = readings(spark, [{}]).withColumn("firmware_version", F.lit("3.0"))
     M.land_batch(wh, batch)
     assert wh.table(S.STAGING_TABLE).first().firmware_version == "3.0"
+
+
+def test_rejected_rows_are_kept_once(spark, wh):
+    batch = readings(spark, [{}, {}]).withColumn(
+        "installation_id", F.when(F.col("measurement_id") == "m000000", F.lit(None)).otherwise(F.col("installation_id")))
+    for _ in range(2):
+        M.promote_staged_readings(wh, T0 + dt.timedelta(days=1), batch)
+    kept = spark.table(f"{wh.database}.{M.QUARANTINE_TABLE}").collect()
+    assert len(kept) == 1 and '"m000000"' in kept[0].row
+
+
+def test_month_without_readings_loses_its_kpis(spark, wh):
+    wh.append(S.REGISTRY_TABLE, registry(spark, [{}]))
+    wh.append(S.KPI_TABLE, kpis(spark, [{"installation_id": "A"}]))
+    M.monthly_kpi_job(wh, T0, spark.createDataFrame([(dt.date(2024, 10, 1),)], "report_month date"))
+    assert wh.table(S.KPI_TABLE).count() == 0
+
+
+def test_export_keeps_white_space_and_quotes(spark, tmp_path):
+    names = ["A ", " A", 'A "b", c']
+    r = readings(spark, [{"installation_id": n} for n in names])
+    back = M.export_report_csv(r, str(tmp_path / "report"), T0.date(), T0.date()).collect()
+    assert sorted(x.installation_id for x in back) == sorted(names)
