@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldchain.llm import contamination, line_dedup, set_join, site_quality, subword, toxicity, vector_links, web_archive
+from coldchain.llm import contamination, line_dedup, repeated_spans, set_join, site_quality, subword, toxicity, vector_links, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     labels = _table(spark, folder, "labels").where(~toxicity.held_out())
     return site_quality.quality_scores(_table(spark, folder, "documents"), labels, host="source", section="lang")
+
+
+def repeated_spans_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that a string of 100 bytes found earlier covers."""
+    return repeated_spans.repeated_span_summary(_table(spark, folder, "documents"))
