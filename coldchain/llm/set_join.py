@@ -136,7 +136,10 @@ def _frequent(described: DataFrame, documents: int) -> tuple[np.ndarray, np.ndar
 
 
 def _keys(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Rows (key, doc, n, groups) of all documents; copies within a task give one set of rows."""
+    """Rows (key, doc, n, groups, same) of all documents; ``same`` is equal for equal sets.
+
+    Copies within a task give one set of rows.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +159,13 @@ def _keys(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> Data
                         at = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
                         frequency = np.where(tokens[at] == s, counts[at], 0)
                     key, cost = set_keys(s, frequency)
-                    made.append((key, np.full(len(key), doc), np.full(len(key), len(s)), cost // GROUP_DOCUMENTS + 1))
+                    same = np.full(len(key), int.from_bytes(digest[:8], "little", signed=True))
+                    made.append((key, np.full(len(key), doc), np.full(len(key), len(s)), cost // GROUP_DOCUMENTS + 1, same))
                 if made:
-                    key, doc, n, groups = map(np.concatenate, zip(*made, strict=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(n.astype(np.int32)), pa.array(groups.astype(np.int32))], ["key", "doc", "n", "groups"])
+                    key, doc, n, groups, same = map(np.concatenate, zip(*made, strict=True))
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(n.astype(np.int32)), pa.array(groups.astype(np.int32)), pa.array(same)], ["key", "doc", "n", "groups", "same"])
 
-    return documents.mapInArrow(emit, "key long, doc long, n int, groups int")
+    return documents.mapInArrow(emit, "key long, doc long, n int, groups int, same long")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,18 +239,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     copies = sets.join(first, "digest").select(F.col("doc_id").alias("a"), "b").where("a > b")
 
-    keys = _keys(documents, _frequent(described, sets.count())).withColumn("part", F.when(F.col("groups") > 1, F.expr("cast(pmod(xxhash64(doc), groups) as int)")).otherwise(0))
-    together = Window.partitionBy("key", "part")
-    members = keys.withColumn("size", F.count("*").over(together)).where("size > 1 or groups > 1")
+    # documents with equal sets are linked already and have equal keys, so one of them stands for all
+    keys = _keys(documents, _frequent(described, sets.count())).withColumn("part", F.expr("cast(pmod(same, groups) as int)")).repartition("key", "part")
+    alike = Window.partitionBy("key", "part", "same").orderBy("doc")
+    members = keys.withColumn("copy", F.row_number().over(alike)).where("copy = 1")
+    members = members.withColumn("size", F.count("*").over(Window.partitionBy("key", "part"))).where("size > 1 or groups > 1")
     members = staged(members.select("key", "part", "groups", "doc", "n", "size"), "shared-keys")
     texts = staged(documents.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"), "candidate-texts")
 
     # an original shares more keys with its copies than they do with each other, so it makes the best hub
     weight = members.groupBy("doc").agg(F.sum(F.log2("size")).alias("weight"))
-    ranked = members.join(weight, "doc").select("key", "part", "doc", F.struct("weight", (-F.col("doc")).alias("minus")).alias("rank"))
+    ranked = members.join(weight, "doc").select("key", "part", "doc", F.struct("weight", (-F.col("doc")).alias("minus"), "n").alias("rank"))
     hubs = ranked.groupBy("key", "part").agg(F.max("rank").alias("hub"))
     best = hubs.groupBy("key").agg(F.max("hub").alias("best"))
-    near = members.select("key", "part", "doc").join(hubs, ["key", "part"]).groupBy("doc").agg(F.max("hub").alias("hub"))
+    alike_in_size = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * PERCENT
+    near = members.select("key", "part", "doc", "n").join(hubs, ["key", "part"]).where(alike_in_size).groupBy("doc").agg(F.max("hub").alias("hub"))
     pairs = near.select("doc", (-F.col("hub.minus")).alias("hub")).union(hubs.join(best, "key").where("hub != best").select(-F.col("hub.minus"), -F.col("best.minus")))
     pairs = pairs.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
     links = staged(_verified(pairs, texts).union(copies), "near-links")
