@@ -56,7 +56,7 @@ def ingest_readings(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
     required value, keep the latest copy of each id, and append ids not yet
     stored. ``ledger`` records the ids this stream appended with their
     ingestion time; a later copy with a greater ingestion time replaces the
-    appended row by rewriting its day partition. Returns the rows this
+    appended row by rewriting the day partitions of both. Returns the rows this
     stream appended (current versions).
     """
     wh.add_columns(S.READINGS_TABLE, S.FIRMWARE_COLUMNS.fields)
@@ -90,10 +90,15 @@ def ingest_readings(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
         newer = latest.join(mine.filter(F.col("kind") == "newer").select("measurement_id"), "measurement_id",
                             "left_semi")
         if newer.limit(1).count():
-            days = newer.select("event_date").distinct()
+            # A later copy may be dated on another day than the row it replaces: rewrite both days.
+            stored = wh.table(S.READINGS_TABLE)
+            held = stored.join(newer.select("measurement_id"), "measurement_id", "left_semi").select("event_date")
+            days = wh.stage(newer.select("event_date").union(held).distinct(), "ingest-days")
             keep = (stored.join(F.broadcast(days), "event_date", "left_semi")
                     .join(newer.select("measurement_id"), "measurement_id", "left_anti"))
-            wh.replace_partitions(S.READINGS_TABLE, keep.unionByName(newer.select(*keep.columns)))
+            written = wh.replace_partitions(S.READINGS_TABLE, keep.unionByName(newer.select(*keep.columns)))
+            emptied = days.join(written.select("event_date").distinct(), "event_date", "left_anti").collect()
+            wh.drop_partitions(S.READINGS_TABLE, [r[0].isoformat() for r in emptied])
 
     run(landed(spark, landing, S.STAGING, files_per_batch), checkpoint, on_batch, name=None)
     ids = read_parquet_if_any(spark, ledger)

@@ -92,3 +92,17 @@ def test_hourly_stream_equals_batch_for_in_order_rows(spark, lateness):
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     want = O.hourly_metrics(whole, every=None, energy="delta")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ingest_stream_moves_a_row_to_the_day_of_its_later_copy(spark):
+    wh = Warehouse.fresh(spark, "test-ingest-days")
+    wh.create_tables()
+    first = readings(spark, [{}])
+    moved = readings(spark, [{"timestamp": T0 + dt.timedelta(days=1)}])
+    run = new_run_dir(spark, "test-ingest-days")
+    args = (f"{run}/landing/*", wh, f"{run}/ckpt", f"{run}/quarantine", f"{run}/ledger")
+    for name, batch in (("f0", first), ("f1", moved), ("f2", first)):
+        _land(batch, f"{run}/landing", name)
+        got = ST.ingest_readings(spark, *args, files_per_batch=1).collect()
+    assert [r.timestamp.day for r in got] == [11]
+    assert wh.partition_values(S.READINGS_TABLE) == ["2025-01-11"]
