@@ -28,7 +28,10 @@ RISK_COLUMNS = ("installation_id", "day", "cabinet_type", *INDICATORS,
 
 
 def daily_health(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per registered site and UTC day with the five indicators."""
+    """One row per registered site and UTC day with the five indicators.
+
+    A site registered twice with the same type and target counts once.
+    """
     on = F.col("compressor_status")
     g = (readings.groupBy("installation_id", F.to_date("timestamp").alias("day"))
          .agg(F.count_if(on).alias("_on"), F.count(on).alias("_known"),
@@ -36,9 +39,9 @@ def daily_health(readings: DataFrame, registry: DataFrame) -> DataFrame:
               F.avg("temp_cabinet").alias("_temp"),
               F.count_if(any_alarm()).alias("alarm_minutes"),
               F.avg("pressure_discharge").alias("_pd"), F.avg("pressure_suction").alias("_ps")))
-    j = g.join(registry.select("installation_id", "cabinet_type", "target_operation_temp"), "installation_id")
+    j = g.join(registry.select("installation_id", "cabinet_type", "target_operation_temp").distinct(), "installation_id")
     return j.select(
-        "installation_id", "day", "cabinet_type",
+        "installation_id", "day", "cabinet_type", "target_operation_temp",
         share_pct("_on", "_known").alias("duty_pct"),
         "running_power_kw",
         F.abs(F.col("_temp") - F.col("target_operation_temp")).alias("temp_drift_c"),
@@ -56,8 +59,8 @@ def failure_risk(readings: DataFrame, registry: DataFrame, *, baseline_days: int
     z above ``z``; ``risk_level`` is 'normal' (0), 'watch' (1) or 'at_risk' (2+).
     """
     d = daily_health(readings, registry)
-    keys = ["installation_id", "cabinet_type"]
-    base = Window.partitionBy(*keys).orderBy("day").rowsBetween(-baseline_days, -1)
+    keys = ["installation_id", "cabinet_type", "target_operation_temp"]
+    base = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     cols, flags = [], []
     for ind in INDICATORS:
         mu, sd, n = F.avg(ind).over(base), F.stddev_samp(ind).over(base), F.count(ind).over(base)

@@ -34,12 +34,13 @@ def _lit_ts(value: dt.datetime | str) -> Column:
 
 
 def conform(df: DataFrame, schema: T.StructType, *, now: dt.datetime | str | None = None,
-            defaults: dict[str, object] | None = None, keep_extra: bool = True) -> DataFrame:
+            defaults: dict[str, object] | None = None, keep_extra: bool = True,
+            keep_nan: bool = False) -> DataFrame:
     """Cast ``df`` to ``schema`` by column name.
 
     Declared columns the batch lacks take their default (``S.NOW`` means
     ``now``) or NULL; an explicit NULL stays NULL. NaN in double columns
-    becomes NULL. Columns beyond the schema are kept after it when
+    becomes NULL unless ``keep_nan``. Columns beyond the schema are kept after it when
     ``keep_extra`` (they are new nullable columns), else dropped.
     """
     defaults = defaults or {}
@@ -53,7 +54,7 @@ def conform(df: DataFrame, schema: T.StructType, *, now: dt.datetime | str | Non
             d = defaults.get(f.name)
             c = now_col if d is S.NOW else F.lit(d)
             c = c.cast(f.dataType)
-        if isinstance(f.dataType, T.DoubleType):
+        if isinstance(f.dataType, T.DoubleType) and not keep_nan:
             c = nan_to_null(c)
         cols.append(c.alias(f.name))
     declared = {f.name for f in schema.fields}
@@ -61,7 +62,7 @@ def conform(df: DataFrame, schema: T.StructType, *, now: dt.datetime | str | Non
         for name, dtype in df.dtypes:
             if name not in declared:
                 c = F.col(name)
-                cols.append((nan_to_null(c) if dtype == "double" else c).alias(name))
+                cols.append((nan_to_null(c) if dtype == "double" and not keep_nan else c).alias(name))
     return df.select(*cols)
 
 

@@ -370,3 +370,13 @@ def test_failure_risk_matches_brute_force(spark):
     onset = pd.Timestamp(2025, 2, 4).date()  # the first degraded day
     assert got.loc[got.day == onset, "risk_level"].item() == "at_risk"
     assert (got.loc[got.day < onset, "risk_level"] != "at_risk").all()
+
+
+def test_failure_risk_ignores_a_repeated_registration_and_counts_days(spark):
+    from coldchain.operators.health import failure_risk
+    rows = [{"timestamp": T0 + dt.timedelta(days=d), "temp_cabinet": 4.0 + d % 3} for d in (*range(10), 40)]
+    r = readings(spark, rows)
+    once = sorted(map(str, failure_risk(r, registry(spark, [{}])).collect()))
+    assert sorted(map(str, failure_risk(r, registry(spark, [{}, {"city": "D"}])).collect())) == once
+    last = failure_risk(r, registry(spark, [{}])).orderBy("day").collect()
+    assert last[9].temp_drift_c_z is not None and last[10].temp_drift_c_z is None  # no days within the baseline
