@@ -85,9 +85,12 @@ def register_installations(wh: Warehouse, rows: DataFrame, now: dt.datetime) ->
 
 
 def load_readings_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Append a batch of readings as it is and report its profile and the stored count."""
+    """Append a batch of readings as it is and report its profile and the stored count.
+
+    NaN is stored as it came; the profile leaves it out.
+    """
+    wh.append(S.READINGS_TABLE, P.conform(batch, S.READINGS, keep_extra=False, keep_nan=True))
     batch = P.conform(batch, S.READINGS, keep_extra=False)
-    wh.append(S.READINGS_TABLE, batch)
     profile = batch.agg(F.count(F.lit(1)).alias("rows_loaded")).crossJoin(P.batch_summary(batch))
     stored = wh.table(S.READINGS_TABLE).agg(F.count(F.lit(1)).alias("total_rows"))
     return profile.crossJoin(stored).select(
@@ -144,19 +147,30 @@ def merge_new_readings(wh: Warehouse, batch: DataFrame) -> DataFrame:
     return staged.select(*S.STAGING_COLUMNS)
 
 
+def _among(column: str, values: set) -> F.Column:
+    """Whether a partition column has one of ``values``, which may include NULL."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 def deduplicate_readings(wh: Warehouse) -> DataFrame:
     """Rewrite the readings table with one row per measurement_id (latest ingested).
 
-    Day partitions are replaced from a staged copy; a day left with no rows
-    is dropped.
+    Only days that hold a repeated id are rewritten, from a staged copy; a
+    day left with no rows is dropped.
     """
     stored = wh.table(S.READINGS_TABLE)
+    repeated = stored.groupBy(F.col("measurement_id").alias("_id")).agg(F.count("*").alias("_n")).filter("_n > 1")
+    held = stored.join(repeated, F.col("measurement_id").eqNullSafe(F.col("_id")), "left_semi")
+    days = {r[0] for r in held.select("event_date").distinct().collect()}  # at most one value per stored day
+    if not days:
+        return stored.select(*S.READING_COLUMNS)
+    stored = stored.filter(_among("event_date", days))
     extra = [c for c in stored.columns if c not in S.READING_COLUMNS and c != "event_date"]
     kept = P.latest_per_id(stored.select(*S.READING_COLUMNS, *extra))
-    before = set(wh.partition_values(S.READINGS_TABLE))
     written = wh.replace_partitions(S.READINGS_TABLE, kept)
-    kept_days = {r[0].isoformat() for r in written.select("event_date").distinct().collect()}
-    wh.drop_partitions(S.READINGS_TABLE, sorted(before - kept_days))
+    emptied = days - {r[0] for r in written.select("event_date").distinct().collect()} - {None}
+    wh.drop_partitions(S.READINGS_TABLE, sorted(d.isoformat() for d in emptied))
     return wh.table(S.READINGS_TABLE).select(*S.READING_COLUMNS)
 
 
@@ -214,8 +228,11 @@ def monthly_kpi_job(wh: Warehouse, run_time: dt.datetime, months: DataFrame | No
 
 def dedupe_kpi_history(wh: Warehouse) -> DataFrame:
     """Keep the latest computation of each site and month; rewrite affected months."""
-    kept = G.latest_per_site_month(wh.table(S.KPI_TABLE))
-    wh.replace_partitions(S.KPI_TABLE, kept)
+    stored = wh.table(S.KPI_TABLE)
+    repeated = stored.groupBy("installation_id", "report_month").agg(F.count("*").alias("n")).filter("n > 1")
+    months = {r[0] for r in repeated.select("report_month").distinct().collect()}
+    if months:
+        wh.replace_partitions(S.KPI_TABLE, G.latest_per_site_month(stored.filter(_among("report_month", months))))
     return wh.table(S.KPI_TABLE)
 
 
@@ -275,9 +292,10 @@ def incremental_kpi_refresh(wh: Warehouse, as_of: dt.date, run_time: dt.datetime
 
 def record_watermark(wh: Warehouse, last_processed: dt.datetime | None, rows_loaded: int,
                      run_time: dt.datetime) -> None:
-    """Append one load run to the watermark table."""
+    """Append one load run to the watermark table, under an id greater than all before it."""
     run = _utc(run_time)
-    row = [(int(run.timestamp() * 1_000_000), last_processed, int(rows_loaded), run)]
+    newest = wh.table(S.WATERMARK_TABLE).agg(F.max("run_id")).first()[0] or 0
+    row = [(max(int(run.timestamp() * 1_000_000), newest + 1), last_processed, int(rows_loaded), run)]
     wh.append(S.WATERMARK_TABLE, wh.spark.createDataFrame(row, S.WATERMARK))
 
 

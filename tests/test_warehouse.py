@@ -150,3 +150,26 @@ def test_export_keeps_white_space_and_quotes(spark, tmp_path):
     r = readings(spark, [{"installation_id": n} for n in names])
     back = M.export_report_csv(r, str(tmp_path / "report"), T0.date(), T0.date()).collect()
     assert sorted(x.installation_id for x in back) == sorted(names)
+
+
+def test_dedupe_rewrites_only_days_with_repeats(spark, wh):
+    day = dt.timedelta(days=1)
+    rows = [{"timestamp": T0}, {"timestamp": T0 + day}, {"timestamp": T0 + 2 * day, "measurement_id": "m000001"}]
+    wh.append(S.READINGS_TABLE, readings(spark, rows))
+
+    def files():
+        found = wh.table(S.READINGS_TABLE).select("event_date", "_metadata.file_path").distinct().collect()
+        return {r.event_date: r.file_path for r in found}
+    before = files()
+    got = M.deduplicate_readings(wh).collect()
+    assert sorted((r.measurement_id, r.timestamp.day) for r in got) == [("m000000", 10), ("m000001", 12)]
+    after = files()
+    assert after[T0.date()] == before[T0.date()] and len(after) == 2
+
+
+def test_load_keeps_nan_and_runs_get_their_own_id(spark, wh):
+    M.load_readings_batch(wh, readings(spark, [{"temp_cabinet": float("nan")}]))
+    assert wh.table(S.READINGS_TABLE).filter("isnan(temp_cabinet)").count() == 1
+    for _ in range(2):
+        M.record_watermark(wh, T0, 1, T0)
+    assert wh.table(S.WATERMARK_TABLE).select("run_id").distinct().count() == 2
