@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from coldchain.llm.staging import staged
 from coldchain.llm.words import SPACED, find_words, mix, powers, text_blocks
 
-#: Shorter lines are always kept: headings, list marks, greetings.
-LEAST_WORDS = 5
-#: Lines from this length on may differ by one word; in shorter ones a word changes too much.
+#: Lines from this length on may differ by one word; in shorter ones a word changes too much, so only
+#: equal lines match. Text written without spaces counts as one word.
 LEAST_EDIT_WORDS = 8
 
 
@@ -68,17 +67,18 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, data, offsets in text_blocks(batch.column(1)):
             lines = _Lines(data, offsets)
-            kept = np.flatnonzero(lines.size >= LEAST_WORDS)
-            begin, size = lines.first[kept], lines.size[kept]
+            filled = np.flatnonzero(lines.size)
+            begin, size = lines.first[filled], lines.size[filled]
+            long = size >= LEAST_EDIT_WORDS
+            start, n = begin[long], size[long]
             halves = []
-            for half in ((size - 1) // 2, size // 2):
-                halves.append(lines.runs(begin, begin + half)[0])
-                halves.append(lines.runs(begin + size - half, begin + size)[0] ^ np.uint64(1))
-            column = np.stack(halves, axis=1) if len(kept) else np.zeros((0, 4), np.uint64)
-            column[size < LEAST_EDIT_WORDS] = 0
-            half = pa.FixedSizeListArray.from_arrays(pa.array(column.ravel().view(np.int64)), 4).cast(pa.list_(pa.int64()))
-            ids = batch.column(0).take(pa.array(first + lines.text[kept]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(lines.number[kept].astype(np.int32)), *_signed(lines.runs(begin, begin + size)), half], ["doc_id", "line", "h1", "h2", "halves"])
+            for half in ((n - 1) // 2, n // 2):
+                halves.append(lines.runs(start, start + half)[0])
+                halves.append(lines.runs(start + n - half, start + n)[0] ^ np.uint64(1))
+            ends = np.concatenate(([0], np.cumsum(4 * long))).astype(np.int32)
+            half = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(halves, axis=1).ravel().view(np.int64)))
+            ids = batch.column(0).take(pa.array(first + lines.text[filled]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(lines.number[filled].astype(np.int32)), *_signed(lines.runs(begin, begin + size)), half], ["doc_id", "line", "h1", "h2", "halves"])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +103,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line) of every line for which an equal or nearly equal line comes earlier.
 
     Lines are cut at line feeds and numbered from 0; they compare by their words, A-Z read as a-z.
+    Equal lines match at any length, nearly equal ones from ``LEAST_EDIT_WORDS`` words on; blank
+    lines, which have no words, never match.
     Earlier means a smaller doc_id, or the same document and a smaller number. Whether the earlier
     line goes itself doesn't matter. Documents without an id or text have no lines; doc_id is unique.
     """
@@ -111,7 +113,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "line")
     distinct = staged(lines.groupBy("h1", "h2").agg(F.min(at).alias("at"), F.first("halves").alias("halves"), F.count("*").alias("n")), "distinct-lines")
 
-    halves = distinct.where("halves[0] != 0").select("h1", F.col("at.doc_id"), F.col("at.line"), F.explode(F.array_distinct("halves")).alias("half"))
+    halves = distinct.where("size(halves) > 0").select("h1", F.col("at.doc_id"), F.col("at.line"), F.explode(F.array_distinct("halves")).alias("half"))
     crowded = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a < b").select("half")
     close = halves.join(crowded, "half").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     variants = documents.join(close, "doc_id").mapInArrow(_variants, "v1 long, v2 long, place int, doc_id long, line int")

@@ -74,6 +74,12 @@ def test_sets_just_similar_enough_share_a_key(n):
         assert 100 * len(common) < 80 * n or keys[0] & keys[1]
 
 
+def test_short_and_unspaced_lines_repeat(spark):
+    docs = [(1, "All rights reserved.\n\n这是一个没有空格的句子。\none"), (2, "\nall rights  reserved.\n这是一个没有空格的句子。\nAll rights"), (3, "ONE\n \n")]
+    got = {tuple(x) for x in line_dedup.repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {(2, 1), (2, 2), (3, 0)}
+
+
 def test_repeated_lines_match_brute_force(spark):
     r = random.Random(4)
     docs = []
@@ -93,7 +99,7 @@ def test_repeated_lines_match_brute_force(spark):
         return any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
 
     lines = [(i, k, words(x)) for i, t in sorted(docs) if t is not None for k, x in enumerate(t.split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 5]
+    lines = [x for x in lines if x[2]]
     want = {x[:2] for n, x in enumerate(lines) if any(close(x[2], y[2]) for y in lines[:n])}
     df = spark.createDataFrame([(i, t, "kept") for i, t in docs], f"{DOCS}, line string")  # a column named as within the operator
     assert {tuple(x) for x in line_dedup.repeated_lines(df).collect()} == want
