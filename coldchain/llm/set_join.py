@@ -11,8 +11,8 @@ below its own where partners may lie.
 *Allocation by cost.* H + 1 parts are enough. All documents order parts alike, first those without
 any frequent shingle, then larger ones, so that boilerplate shared by many texts rarely serves as a
 key. Documents with too few non-empty parts add one-deletion neighbourhoods (each part without each
-one of its shingles), which count twice towards H + 1, or, if even that is too little, all shingles.
-Only pairs of two such documents need them, so they meet apart from the others.
+one of its shingles), which count twice towards H + 1, and, if even that is too little, also all
+shingles. Only pairs of two such documents need them, so they meet apart from the others.
 
 Candidates are verified on the full sets, in two steps that need few comparisons in large groups of
 copies but lose no link: first each document against the most central one that it shares a key with;
@@ -85,12 +85,11 @@ def set_keys(s: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarr
         keys.append(key)
         costs.append(cost)
         part = np.repeat(np.arange(len(starts)), sizes)
-        if np.minimum(sizes, 2).sum() > differ:
-            shorter = sizes[part] > 1
-            apart = mix(space + np.uint64(1 << 60))
-            keys += [mix(content + apart), mix(content[part] - mixed + apart[part])[shorter]]
-            costs += [np.zeros(len(key), np.int64), np.zeros(int(shorter.sum()), np.int64)]  # equal for equal keys
-        else:
+        shorter = sizes[part] > 1
+        apart = mix(space + np.uint64(1 << 60))
+        keys += [mix(content + apart), mix(content[part] - mixed + apart[part])[shorter]]
+        costs += [np.zeros(len(key), np.int64), np.zeros(int(shorter.sum()), np.int64)]  # equal for equal keys
+        if np.minimum(sizes, 2).sum() <= differ:  # two such sets may differ in all of these
             keys.append(mix(mixed + np.uint64(band)))
             costs.append(frequency)
     return np.concatenate(keys), np.concatenate(costs)

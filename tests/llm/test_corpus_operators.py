@@ -74,6 +74,14 @@ def test_sets_just_similar_enough_share_a_key(n):
         assert 100 * len(common) < 80 * n or keys[0] & keys[1]
 
 
+def test_sets_within_few_segments_share_a_key():
+    # all of the smaller set lies in one segment; the larger one has one more element there and one elsewhere
+    small = np.arange(1, 9, dtype=np.uint64)
+    large = np.concatenate([small, np.array([100, 1 << 63], np.uint64)])
+    keys = [set(set_join.set_keys(s, np.zeros(len(s), np.int64))[0].tolist()) for s in (small, large)]
+    assert keys[0] & keys[1]
+
+
 def test_short_and_unspaced_lines_repeat(spark):
     docs = [(1, "All rights reserved.\n\n这是一个没有空格的句子。\none"), (2, "\nall rights  reserved.\n这是一个没有空格的句子。\nAll rights"), (3, "ONE\n \n")]
     got = {tuple(x) for x in line_dedup.repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
