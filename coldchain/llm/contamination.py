@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldchain.llm.staging import staged
 from coldchain.llm.words import ALPHANUMERIC, Words, find_words, text_blocks, windows
 
 WINDOW_WORDS = 10
@@ -99,12 +100,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``benchmark`` has item_id and text. ``spans`` are runs of words, as first and one past the last,
     that occurrences of windows cover; ``items`` the sorted distinct ids (as strings) of the items
     they belong to. NULL and empty texts have no words. Items of fewer than ``least_words`` words are
-    left out. A document with a NULL id or one that repeats is reported under that id once for all
-    its rows only if the benchmark takes several passes.
+    left out. Every row of ``documents`` is reported by itself, also if its id is NULL or repeats.
     """
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("length(text) > 0")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // INDEX_BYTES) or 1
+    if parts > 1:  # passes are merged by a stored key of the row, as ids may be NULL or repeat
+        key = F.struct(F.monotonically_increasing_id().alias("row"), "doc_id")
+        documents = staged(documents.select(key.alias("doc_id"), "text"), "keyed-documents")
     found = None
     for part in range(parts):
         rows = (benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else benchmark).collect()
@@ -115,7 +118,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         found = one if found is None else found.union(one)
     if parts > 1:
         together = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")]
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *together)
+        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *together).withColumn("doc_id", F.col("doc_id.doc_id"))
     return found.select("doc_id", "n_words", F.array_sort("spans").alias("spans"), F.array_sort(F.array_distinct("items")).alias("items"))
 
 

@@ -133,6 +133,15 @@ def test_contamination_matches_brute_force(spark, monkeypatch, index_bytes):
         assert tuple(got[i])[1:] == (len(w), len(covered), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(covered))
 
 
+@pytest.mark.parametrize("index_bytes", [contamination.INDEX_BYTES, 20])
+def test_contamination_keeps_rows_with_null_and_repeated_ids(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(contamination, "INDEX_BYTES", index_bytes)
+    items = spark.createDataFrame([(i, f"question {i} asks for this") for i in range(6)], "item_id long, text string")
+    docs = [(None, "question 1 asks for this"), (None, "clean"), (7, "so question 2 asks for this"), (7, "clean too")]
+    got = contamination.find_contamination(spark.createDataFrame(docs, DOCS), items).collect()
+    assert sorted((x.doc_id or 0, x.n_words, x["items"]) for x in got) == [(0, 1, []), (0, 5, ["1"]), (7, 2, []), (7, 6, ["2"])]
+
+
 def test_archives_round_trip(spark):
     long, odd = "<p>é</p>" * 20, "line\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "http://a/ b\r\nx: y", long), (2, None, long), (3, "", None), (4, "u", ""), (5, "u", odd), (6, "u", odd), (7, "u", long), (8, "u", "z" * 3_000_000)]
