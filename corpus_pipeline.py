@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 tables, and returns a DataFrame that is written as Parquet before the next one reads it. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Stages judge each row by itself, also if its doc_id is NULL
+or repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +19,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a unique doc_id in the order of the given ones, NULL last; ``given_id`` has those."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return staged(ordered.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``_keyed`` with the columns of ``docs``."""
+    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity classifier rejects."""
     model = toxicity.fit(docs, _table(spark, folder, "labels"))
@@ -25,23 +37,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that repeat earlier ones out of the texts; every document stays."""
-    return line_dedup.drop_repeated_lines(docs)
+    """Cut lines that repeat earlier ones out of the texts; every document stays.
+
+    Of rows with the same doc_id one counts as earlier; rows without a doc_id come last.
+    """
+    return _given(line_dedup.drop_repeated_lines(_keyed(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group."""
-    surplus = set_join.near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest id, of each near-duplicate group.
+
+    Of rows with the same doc_id one stays at most if they are near duplicates; one without a doc_id
+    stays only if none in its group has any.
+    """
+    rows = _keyed(docs)
+    surplus = set_join.near_duplicates(rows).where("component_id != doc_id").select("doc_id")
+    return _given(rows.join(surplus, "doc_id", "left_anti"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents with ten consecutive words of a benchmark item.
 
-    Shorter items are ignored here: a text may hold a few common words in a row by chance.
+    Shorter items are ignored here: a text may hold a few common words in a row by chance. Rows with
+    the same doc_id, or none, stay or go each by its own text.
     """
-    found = contamination.find_contamination(docs, _table(spark, folder, "benchmark"), least_words=contamination.WINDOW_WORDS)
-    return docs.join(found.where("size(spans) > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    found = contamination.find_contamination(rows, _table(spark, folder, "benchmark"), least_words=contamination.WINDOW_WORDS)
+    return _given(rows.join(found.where("size(spans) > 0").select("doc_id"), "doc_id", "left_anti"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

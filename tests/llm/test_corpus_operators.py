@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from coldchain.llm import contamination, line_dedup, set_join, site_quality, subword, toxicity, transcripts, vector_links, web_archive
 
 DOCS = "doc_id long, text string"
@@ -142,6 +143,17 @@ def test_contamination_keeps_rows_with_null_and_repeated_ids(spark, monkeypatch,
     assert sorted((x.doc_id or 0, x.n_words, x["items"]) for x in got) == [(0, 1, []), (0, 5, ["1"]), (7, 2, []), (7, 6, ["2"])]
 
 
+def test_pipeline_stages_judge_rows_with_null_and_repeated_ids(spark, tmp_path):
+    item = " ".join(f"asked{i}" for i in range(12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = lambda name: " ".join(f"{name}{i}" for i in range(12))
+    docs = spark.createDataFrame([(None, item), (None, text("a")), (3, text("b")), (3, text("b")), (3, text("c")), (2, text("a"))], DOCS)
+    rows = lambda stage: sorted((x.doc_id or 0, x.text) for x in stage(spark, docs, str(tmp_path)).collect())
+    assert rows(corpus_pipeline.drop_contaminated) == [(0, text("a")), (2, text("a")), (3, text("b")), (3, text("b")), (3, text("c"))]
+    assert rows(corpus_pipeline.drop_near_duplicates) == [(0, item), (2, text("a")), (3, text("b")), (3, text("c"))]
+    assert rows(corpus_pipeline.drop_repeated_lines) == [(0, ""), (0, item), (2, text("a")), (3, ""), (3, text("b")), (3, text("c"))]
+
+
 def test_archives_round_trip(spark):
     long, odd = "<p>é</p>" * 20, "line\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "http://a/ b\r\nx: y", long), (2, None, long), (3, "", None), (4, "u", ""), (5, "u", odd), (6, "u", odd), (7, "u", long), (8, "u", "z" * 3_000_000)]
