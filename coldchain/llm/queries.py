@@ -7,8 +7,9 @@ and returns one row per document, page, turn or vector.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coldchain.llm import contamination, line_dedup, repeated_spans, set_join, site_quality, subword, toxicity, vector_links, web_archive
+from coldchain.llm import byte_pairs, contamination, line_dedup, repeated_spans, set_join, site_quality, spelling, subword, toxicity, vector_links, web_archive, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,20 @@ def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_spans_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that a string of 100 bytes found earlier covers."""
     return repeated_spans.repeated_span_summary(_table(spark, folder, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level ids, digest of the ids and digest of the decoded bytes of every document."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return byte_pairs.token_digests(documents, byte_pairs.load_ranks())
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents, and the more frequent spelling that each is a variant of."""
+    return spelling.spelling_variants(spelling.count_words(_table(spark, folder, "documents")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the leading principal components; a deviation beyond a long is NULL."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), "vec_id")
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))

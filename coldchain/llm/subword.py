@@ -21,20 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldchain.llm.words import EXACT, span_hashes
+from coldchain.llm.words import EXACT, run_hashes
 
 SPACE = "▁"  # stands for a space within pieces
 MODEL_FILE = "piece_bpe_32k.model"
 #: Encoded words that a task remembers; it starts afresh when they are this many.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 #: Remembered pair tests; a later pair takes the slot of an earlier one.
-PAIR_SLOTS = 1 << 22
-#: Characters of text that a task encodes at once.
-BATCH_CHARACTERS = 2_000_000
+PAIR_SLOTS = 1 << 20
+#: Bytes of text that a task encodes at once; a longer text is encoded alone.
+BATCH_BYTES = 500_000
 
 
 class PieceTable:
@@ -114,7 +115,7 @@ class PieceTable:
                     depth.append(depth[state] + 1)
                 state = children[state][c]
             piece[state] = i
-        self.step = np.zeros((len(children), 256), dtype=np.int32)
+        self.step = np.zeros((len(children), 256), dtype=np.min_scalar_type(len(children)))
         self.piece = np.array(piece, dtype=np.int32)
         self.link = np.zeros(len(children), dtype=np.int32)
         shorter = np.zeros(len(children), dtype=np.int32)
@@ -240,7 +241,7 @@ class PieceTable:
         cut[texts_at] = True
         bounds = np.flatnonzero(cut)
         starts, ends = bounds[:-1], bounds[1:]
-        hashes, first, word = np.unique(span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True)
+        hashes, first, word = np.unique(run_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True)
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         known = list(map(self.words.get, hashes.tolist()))
@@ -270,57 +271,56 @@ def load_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, convert) -> DataFrame:
-    """Add a column that ``convert`` makes of batches of ``source``, replacing one of that name."""
-    kept = [f for f in df.schema.fields if f.name != target]
-    schema = T.StructType([*kept, T.StructField(target, kind)])
-
-    def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in it:
-            for start, made in convert(batch.column(batch.schema.get_field_index(source))):
-                rows = batch.slice(start, len(made))
-                columns = [rows.column(batch.schema.get_field_index(f.name)) for f in kept]
-                yield pa.RecordBatch.from_arrays([*columns, made], [f.name for f in schema.fields])
-
-    return df.mapInArrow(batches, schema)
-
-
-def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the column ``ids`` (array<int>) with the whole text's ids, without begin or end marks.
 
-    NULL and empty texts have no ids. Other columns pass unchanged; one named like ``ids`` is replaced.
+    With ``decoded``, also add a column of that name with the text that the ids stand for; doing both
+    at once takes one Python worker, and its tables, for each task instead of two. NULL and empty
+    texts have no ids, and an empty decoded text. Other columns pass unchanged; those named like new
+    ones are replaced.
     """
-
-    def convert(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-        texts = column.to_pylist()
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end] or "") <= BATCH_CHARACTERS):
-                size += len(texts[end] or "")
-                end += 1
-            ids, bounds = PieceTable.of(model).encode([t or "" for t in texts[start:end]])
-            yield start, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
-            start = end
-
-    return _with_column(df, text, ids, T.ArrayType(T.IntegerType()), convert)
+    new = [T.StructField(ids, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    kept = [f for f in df.schema.fields if f.name not in (ids, decoded)]
+    schema = T.StructType([*kept, *new])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = PieceTable.of(model)
+        for batch in batches:
+            column = batch.column(batch.schema.get_field_index(text))
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < len(batch):
+                end = max(int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + BATCH_BYTES, "right")), start + 1)
+                made, bounds = table.encode([t or "" for t in column.slice(start, end - start).to_pylist()])
+                columns = [pa.ListArray.from_arrays(bounds.astype(np.int32), made)]
+                if decoded:
+                    columns.append(pa.array([table.decode(made[a:b].tolist()) for a, b in zip(bounds, bounds[1:], strict=False)], pa.string()))
+                rows = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([*(rows.column(batch.schema.get_field_index(f.name)) for f in kept), *columns], schema.names)
+                start = end
+
+    return df.mapInArrow(task, schema)
 
 
 def decode_ids(df: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the column ``text`` with the text of the ids. NULL reads as no ids, which give an empty text."""
+    kept = [f for f in df.schema.fields if f.name != text]
+    schema = T.StructType([*kept, T.StructField(text, T.StringType())])
 
-    def convert(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = PieceTable.of(model).decode
-        for start in range(0, len(column), 256):
-            part = column.slice(start, 256)
-            yield start, pa.array([decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in part], pa.string())
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                rows = batch.slice(start, 256)
+                texts = [decode(x or []) for x in rows.column(batch.schema.get_field_index(ids)).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*(rows.column(batch.schema.get_field_index(f.name)) for f in kept), pa.array(texts, pa.string())], schema.names)
 
-    return _with_column(df, ids, text, T.StringType(), convert)
+    return df.mapInArrow(task, schema)
 
 
 def token_digests(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Encode and decode every text: number of ids, digest of the ids, digest of the decoded text."""
-    coded = decode_ids(encode_texts(df, model, text, "ids"), model, "ids", "decoded")
+    coded = encode_texts(df, model, text, "ids", "decoded")
     return coded.select(
         *(c for c in df.columns if c != text and c not in ("ids", "decoded")),
         F.size("ids").cast("long").alias("n_tokens"),

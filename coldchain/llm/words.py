@@ -24,6 +24,8 @@ ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _ODD = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+#: Bytes that ``run_hashes`` reads at once.
+_BLOCK = (1 << 20) - 1
 
 
 class Words(NamedTuple):
@@ -98,7 +100,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     after = np.empty_like(inside)
     after[-1], after[:-1] = False, inside[1:]
     ends = np.flatnonzero(inside & (~after | first[1:])) + 1
-    return Words(span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    return Words(run_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = FOLDED) -> np.ndarray:
@@ -109,6 +111,34 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = FOLDED) -> np.ndarray:
+    """``span_hashes`` of runs that are in order and don't overlap, made block by block.
+
+    Memory is bounded by the block, however long the texts are.
+    """
+    power, inverse = _powers(_BLOCK + 1)
+    out = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        base = starts[first]
+        last = int(np.searchsorted(ends, base + _BLOCK, side="right"))
+        if last <= first:  # one run is longer than a block
+            total = 0
+            for at in range(base, ends[first], _BLOCK):
+                part = data[at : min(at + _BLOCK, ends[first])]
+                total += int((codes[part] * power[: len(part)]).sum()) * pow(_ODD, int(at - base), 1 << 64)
+            out[first] = total & 0xFFFFFFFFFFFFFFFF
+            first += 1
+            continue
+        part = data[base : ends[last - 1]]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(codes[part] * power[: len(part)], out=sums[1:])
+        at = starts[first:last] - base
+        out[first:last] = (sums[ends[first:last] - base] - sums[at]) * inverse[at]
+        first = last
+    return mix(out)
+
+
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words, and each text's bounds among them.
 
