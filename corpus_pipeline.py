@@ -20,14 +20,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a unique doc_id in the order of the given ones, NULL last; ``given_id`` has those."""
+    """The texts with a unique doc_id in the order of the given ones, NULL last; ``row`` has the other columns."""
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return staged(ordered.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id()), "keyed-rows")
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    return staged(ordered.select(F.monotonically_increasing_id().alias("doc_id"), "text", rest), "keyed-rows")
 
 
 def _given(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows of ``_keyed`` with the columns of ``docs``."""
-    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(docs.columns)
+    return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,20 +57,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents with ten consecutive words of a benchmark item.
+    """Leave out documents with ten consecutive words of a benchmark item, or the whole of a shorter one.
 
-    Shorter items are ignored here: a text may hold a few common words in a row by chance. Rows with
-    the same doc_id, or none, stay or go each by its own text.
+    Rows with the same doc_id, or none, stay or go each by its own text.
     """
     rows = _keyed(docs)
-    found = contamination.find_contamination(rows, _table(spark, folder, "benchmark"), least_words=contamination.WINDOW_WORDS)
+    found = contamination.find_contamination(rows, _table(spark, folder, "benchmark"))
     return _given(rows.join(found.where("size(spans) > 0").select("doc_id"), "doc_id", "left_anti"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts to subword ids, and decode these to tell whether they restore the text."""
     model = subword.load_model()
-    coded = subword.decode_ids(subword.encode_texts(docs.select("doc_id", "lang", "source", "text"), model), model)
+    coded = subword.encode_texts(docs.select("doc_id", "lang", "source", "text"), model, decoded="decoded")
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
