@@ -77,3 +77,22 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_made_here: set[str] = set()
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A folder like :func:`new_run_dir` that :func:`discard` may remove again in this run."""
+    path = new_run_dir(spark, label)
+    _made_here.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`scratch_dir` made in this run; any other path is refused."""
+    if path not in _made_here:
+        raise ValueError(f"{path} was not made by this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made_here.remove(path)
