@@ -123,24 +123,26 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has distinct words (word) and their number (n). Returns a, a_n, b, b_n, each pair once.
     """
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            ends = np.cumsum([len(t) for t in texts])
-            start = 0
-            while start < len(texts):
-                end = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + _BATCH_LETTERS, "right")), start + 1)
-                own, bits, other, row = _lookups(texts[start:end])
-                every = np.concatenate((np.arange(len(own)), row))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate((own, other)).view(np.int64)), pa.array(ids[start:end][every]), pa.array(bits[every].view(np.int64)),
-                    pa.array(np.arange(len(every)) < len(own)),
-                ], ["spelling", "id", "letters", "own"])
-                start = end
+    def lookups(others: bool) -> DataFrame:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+                ends = np.cumsum([len(t) for t in texts])
+                start = 0
+                while start < len(texts):
+                    end = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + _BATCH_LETTERS, "right")), start + 1)
+                    own, bits, other, row = _lookups(texts[start:end])
+                    every = np.concatenate((np.arange(len(own)), row)) if others else np.arange(len(own))
+                    hashes = np.concatenate((own, other)) if others else own
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(hashes.view(np.int64)), pa.array(ids[start:end][every]), pa.array(bits[every].view(np.int64)), pa.array(np.arange(len(every)) < len(own)),
+                    ], ["spelling", "id", "letters", "own"])
+                    start = end
+
+        return words.select("id", "word").mapInArrow(task, "spelling long, id long, letters long, own boolean")
 
     words = words.withColumn("id", F.xxhash64("word"))
-    lookups = staged(words.select("id", "word").mapInArrow(task, "spelling long, id long, letters long, own boolean"), "spellings")
-    found, asked = lookups.where("own").alias("f"), lookups.alias("a")
+    found, asked = lookups(False).alias("f"), lookups(True).alias("a")
     # An edit changes whether at most two letters occur an odd number of times.
     pairs = asked.join(found, "spelling").where("bit_count(a.letters ^ f.letters) <= 2 AND (NOT a.own OR a.id < f.id)")
     pairs = pairs.select(F.col("a.id").alias("x"), F.col("f.id").alias("y"))
