@@ -1,10 +1,10 @@
 """Encoding texts to the ids of a byte-level BPE vocabulary, and decoding them.
 
-A pattern splits a text into pre-tokens, and the bytes of each are merged on their own, the pair of
-lowest rank first. Long texts are cut into chunks that overlap, which tasks split and encode side by
-side. The first pre-tokens of a chunk may be wrong, as it begins anywhere, but matching depends only
-on where a match starts: from the first boundary that both chunks find in their overlap, they agree,
-and there their ids are joined. Only ids travel to the task that joins them.
+A text is split into pre-tokens, and the bytes of each are merged on their own, the pair of lowest rank
+first. Long texts are cut into chunks that overlap, which tasks split and encode side by side. The
+first pre-tokens of a chunk may be wrong, as it begins anywhere, but where one ends depends only on
+where it starts: from the first boundary that both chunks find in their overlap, they agree, and there
+their ids are joined. Only ids travel to the task that joins them.
 
 A chunk ends only where the overlap holds a letter followed by another character: a pre-token ends
 there from wherever one started, so the chunks always meet, however long a run of letters may be.
@@ -23,52 +23,50 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coldchain.llm.words import EXACT, run_hashes
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: How the vocabulary's texts are split into pre-tokens.
+#: What pre-tokens are; ``Vocabulary.starts`` finds the same ones for many texts at once.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of a chunk, and how many of the next one it sees.
 CHUNK, OVERLAP = 100_000, 1_000
-#: Bytes of pre-tokens and their ids that a task remembers; it starts afresh when they are this many.
-REMEMBERED_BYTES = 16 << 20
+#: Bytes of text that a task encodes at once.
+BATCH_BYTES = 500_000
+#: Pre-tokens that a task remembers; it starts afresh when they are this many.
+REMEMBERED = 100_000
 
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _LETTER_ENDS = regex.compile(r"\p{L}(?=\P{L})")
 
 
-class Vocabulary(dict):
-    """Ids of pre-tokens (as 32-bit integers), made when first asked for; one in each Python worker."""
+class Vocabulary:
+    """Tokens, their ranks and remembered pre-tokens of one vocabulary; made once in each Python worker."""
 
-    _made: dict[tuple[int, str], Vocabulary] = {}
+    _made: dict[int, Vocabulary] = {}
 
-    def __init__(self, ranks: bytes, pattern: str):
-        super().__init__()
+    def __init__(self, ranks: bytes):
         self.ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(pattern)
-        self.held = 0
+        self.known: dict[int, bytes] = {}
+        every = "".join(map(chr, [*range(0xD800), *[0] * 0x800, *range(0xE000, 0x110000)]))
+        self.kinds = np.full(len(every), _OTHER, dtype=np.uint8)
+        for kind, characters in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+            for run in regex.finditer(characters, every):
+                self.kinds[run.start() : run.end()] = kind
 
     @classmethod
-    def of(cls, ranks: bytes, pattern: str) -> Vocabulary:
-        key = hash(ranks), pattern
+    def of(cls, ranks: bytes) -> Vocabulary:
+        key = hash(ranks)
         if key not in cls._made:
-            cls._made[key] = cls(ranks, pattern)
+            cls._made[key] = cls(ranks)
         return cls._made[key]
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.merge(piece.encode())).tobytes()
-        size = 200 + len(piece) + len(ids)
-        if size < 1000:
-            if self.held > REMEMBERED_BYTES:
-                self.clear()
-                self.held = 0
-            self.held += size
-            self[piece] = ids
-        return ids
-
     def merge(self, data: bytes) -> list[int]:
         """Ids of one pre-token: neighbours whose joint rank is lowest are merged first, then the leftmost."""
         rank = self.ranks.get
@@ -93,22 +91,71 @@ class Vocabulary(dict):
                 heappush(queue, (r, before[i]))
         return [self.ranks[data[i : end[i]]] for i in range(n) if end[i]]
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split.findall(text)))
-
-    def encode_chunk(self, text: str, next_at: int, overlap: int) -> tuple[bytes, list[int], list[int], list[int], list[int]]:
+    def starts(self, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Where the pre-tokens of joined texts start; ``first`` marks the first character of each text."""
+        kind = self.kinds[codes]
+        begins = first.copy()
+        begins[1:] |= kind[1:] != kind[:-1]
+        # Of white space before other characters the last one stands alone, or with them if it is a space.
+        last = np.flatnonzero((kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & ~first[1:])
+        begins[last] = True
+        begins[last[codes[last] == ord(" ")] + 1] = False
+        padded = np.concatenate((np.where(first, codes | 1 << 31, codes), [1 << 31] * 3))  # no ending crosses texts
+        quotes = np.flatnonzero(begins & (codes == ord("'")))
+        a, b = padded[quotes + 1], padded[quotes + 2]
+        short = np.isin(a, [ord(c) for c in "stmd"])
+        long = np.zeros(len(a), dtype=bool)
+        for x, y in ("re", "ve", "ll"):
+            long |= (a == ord(x)) & (b == ord(y))
+        begins[quotes[short | long] + 1] = False
+        ends = np.concatenate((quotes[short] + 2, quotes[long] + 3))
+        begins[ends[ends < len(codes)]] = True
+        return np.flatnonzero(begins)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of several texts, each text's bounds among them, where pre-tokens start, and how many ids each has."""
+        whole = "".join(texts)
+        bounds = np.cumsum([0, *map(len, texts)])
+        if not whole:
+            none = np.zeros(0, dtype=np.int32)
+            return none, bounds, none, none
+        codes = np.frombuffer(whole.encode("utf-32-le"), dtype=np.uint32)
+        first = np.zeros(len(codes) + 1, dtype=bool)
+        first[bounds] = True
+        starts = self.starts(codes, first[:-1])
+        data = whole.encode()
+        if len(data) == len(codes):
+            at = np.append(starts, len(codes))
+        else:
+            at = np.concatenate(([0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))))[np.append(starts, len(codes))]
+        hashes, example, piece = np.unique(run_hashes(np.frombuffer(data, dtype=np.uint8), at[:-1], at[1:], EXACT), return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        found = list(map(self.known.get, hashes.tolist()))
+        for i, ids in enumerate(found):
+            if ids is None:
+                found[i] = array("i", self.merge(data[at[example[i]] : at[example[i] + 1]])).tobytes()
+                if len(found[i]) < 400:
+                    self.known[int(hashes[i])] = found[i]
+        sizes = np.array(list(map(len, found))) >> 2
+        counts = sizes[piece]
+        before = np.concatenate(([0], np.cumsum(counts)))
+        flat = np.frombuffer(b"".join(found), dtype=np.int32)
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[piece] - before[:-1], counts) + np.arange(before[-1])]
+        return ids, before[np.searchsorted(starts, bounds)], starts, counts
+
+    def encode_chunk(self, text: str, next_at: int, overlap: int) -> tuple[list[int], ...]:
         """Ids of a chunk, and where pre-tokens start in its first ``overlap`` characters and in those from ``next_at`` on.
 
         Each start comes with the number of ids before it.
         """
-        starts, pieces = [], []
-        for match in self.split.finditer(text):
-            starts.append(match.start())
-            pieces.append(self[match.group()])
-        at = np.array(starts)
-        ids = np.cumsum([0, *map(len, pieces)])[:-1] // 4
+        ids, _, at, counts = self.encode([text])
+        before = np.cumsum(counts) - counts
         head, tail = at < overlap, at >= next_at
-        return b"".join(pieces), at[head].tolist(), ids[head].tolist(), (at[tail] - next_at).tolist(), ids[tail].tolist()
+        return ids.tolist(), at[head].tolist(), before[head].tolist(), (at[tail] - next_at).tolist(), before[tail].tolist()
+
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 def load_ranks(path: str | None = None) -> bytes:
@@ -117,12 +164,6 @@ def load_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _ids(data: list[bytes]) -> pa.Array:
-    """Ids of several texts as a column of lists."""
-    bounds = np.cumsum([0, *map(len, data)]) // 4
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(data), dtype=np.int32))
-
-
 def cut(text: str, chunk: int, overlap: int) -> Iterator[tuple[int, int]]:
     """Where chunks start, and where the next one does (the end of the text for the last)."""
     start, end = 0, chunk
@@ -134,38 +175,41 @@ def cut(text: str, chunk: int, overlap: int) -> Iterator[tuple[int, int]]:
     yield start, len(text)
 
 
-def join_chunks(chunks: list[dict]) -> bytes:
+def join_chunks(chunks: list[dict]) -> list[int]:
     """Ids of a text from those of its chunks in order, joined at the first boundary that neighbours share."""
     out, begin = [], 0
-    for left, right in zip(chunks, [*chunks[1:], None], strict=True):
-        if right is None:
-            out.append(left["ids"][4 * begin :])
-            break
+    for left, right in zip(chunks, chunks[1:], strict=False):
         ends, starts = dict(zip(left["tail"], left["tail_ids"], strict=True)), dict(zip(right["head"], right["head_ids"], strict=True))
         meet = min(ends.keys() & starts.keys())
-        out.append(left["ids"][4 * begin : 4 * ends[meet]])
+        out += left["ids"][begin : ends[meet]]
         begin = starts[meet]
-    return b"".join(out)
+    return out + chunks[-1]["ids"][begin:]
 
 
-def encode_texts(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """Replace the column ``text`` by ``ids`` (array<int>), the ids of the whole text.
+def encode_texts(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", decoded: str = "decoded", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """Replace the column ``text`` by ``ids`` (array<int>), the ids of the whole text, and ``decoded``, their bytes.
 
-    NULL and empty texts have no ids. Strings of special tokens are ordinary text. Other columns pass
-    unchanged; one named like ``ids`` is replaced.
+    NULL and empty texts have no ids and no bytes. Strings of special tokens are ordinary text. Other
+    columns pass unchanged; those named like new ones are replaced.
     """
-    rest = [c for c in df.columns if c not in (text, ids)]
+    rest = [c for c in df.columns if c not in (text, ids, decoded)]
     rows = df.select(F.struct(*rest).alias("rest") if rest else F.lit(None).cast("string").alias("rest"), F.col(text).alias("text"))
     kind = rows.schema["rest"]
-    out = T.StructType([kind, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    out = T.StructType([kind, *T._parse_datatype_string("ids array<int>, decoded binary").fields])
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.of(ranks, PATTERN)
+        vocabulary = Vocabulary.of(ranks)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                yield pa.RecordBatch.from_arrays([part.column(0), _ids([vocabulary.encode(t or "") for t in part.column(1).to_pylist()])], out.names)
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < len(batch):
+                end = max(int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + BATCH_BYTES, "right")), start + 1)
+                part = batch.slice(start, end - start)
+                made, bounds, _, _ = vocabulary.encode([t or "" for t in part.column(1).to_pylist()])
+                texts = [vocabulary.decode(made[a:b].tolist()) for a, b in zip(bounds, bounds[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(bounds.astype(np.int32), made), pa.array(texts, pa.binary())], out.names)
+                start = end
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,51 +221,53 @@ def encode_texts(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "id
                     ], pieces.names)
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.of(ranks, PATTERN)
+        vocabulary = Vocabulary.of(ranks)
+        kinds = [pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 4]
         for batch in batches:
             for i in range(len(batch)):
                 made = vocabulary.encode_chunk(batch.column(3)[i].as_py(), batch.column(4)[i].as_py(), overlap)
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in range(3)), pa.array(made[:1]), *(pa.array([m], pa.list_(pa.int64())) for m in made[1:])], coded.names)
+                columns = [pa.array([m], k) for m, k in zip(made, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in range(3)), *columns], coded.names)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = Vocabulary.of(ranks).decode
         for batch in batches:
             for i in range(len(batch)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), _ids([join_chunks(batch.column(1)[i].as_py())])], out.names)
+                made = join_chunks(batch.column(1)[i].as_py())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([made], pa.list_(pa.int32())), pa.array([decode(made)])], out.names)
 
     row = T.StructField("row", T.LongType())
     pieces = T.StructType([row, kind, *T._parse_datatype_string("number long, text string, next_at long").fields])
     coded = T.StructType([row, kind, *T._parse_datatype_string(
-        "number long, ids binary, head array<long>, head_ids array<long>, tail array<long>, tail_ids array<long>").fields])
+        "number long, ids array<int>, head array<long>, head_ids array<long>, tail array<long>, tail_ids array<long>").fields])
     chunks = rows.where(is_long).select(F.monotonically_increasing_id().alias("row"), "rest", "text").mapInArrow(cut_texts, pieces)
     chunks = chunks.repartition("row", "number").mapInArrow(encode_chunks, coded)
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids", "head", "head_ids", "tail", "tail_ids")))
     joined = chunks.groupBy("row").agg(F.first("rest").alias("rest"), in_order.alias("chunks")).select("rest", "chunks").mapInArrow(join, out)
     both = rows.where(~is_long).mapInArrow(encode, out).union(joined)
-    return both.select(*(F.col("rest")[c].alias(c) for c in rest), F.col("ids").alias(ids))
+    return both.select(*(F.col("rest")[c].alias(c) for c in rest), F.col("ids").alias(ids), F.col("decoded").alias(decoded))
 
 
-def decode_ids(df: DataFrame, ranks: bytes, ids: str = "ids", data: str = "decoded") -> DataFrame:
-    """Add the column ``data`` (binary) with the joined bytes of the ids; NULL reads as no ids.
+def decode_ids(df: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add the column ``decoded`` (binary) with the joined bytes of the ids; NULL reads as no ids.
 
-    A column named like ``data`` is replaced.
+    A column named like ``decoded`` is replaced.
     """
-    kept = [f for f in df.schema.fields if f.name != data]
-    schema = T.StructType([*kept, T.StructField(data, T.BinaryType())])
+    kept = [f for f in df.schema.fields if f.name != decoded]
+    schema = T.StructType([*kept, T.StructField(decoded, T.BinaryType())])
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = Vocabulary.of(ranks, PATTERN).tokens.__getitem__
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = Vocabulary.of(ranks).decode
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                texts = [b"".join(map(token, x or ())) for x in part.column(part.schema.get_field_index(ids)).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(part.column(part.schema.get_field_index(f.name)) for f in kept), pa.array(texts, pa.binary())], schema.names)
+            texts = [decode(x or []) for x in batch.column(batch.schema.get_field_index(ids)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(f.name)) for f in kept), pa.array(texts, pa.binary())], schema.names)
 
-    return df.mapInArrow(decode, schema)
+    return df.mapInArrow(task, schema)
 
 
 def token_digests(df: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """Encode and decode every text: number of ids, digest of the ids, digest of the decoded bytes."""
-    coded = decode_ids(encode_texts(df, ranks, text, "ids"), ranks, "ids", "decoded")
+    coded = encode_texts(df, ranks, text)
     return coded.select(
         *(c for c in df.columns if c not in (text, "ids", "decoded")),
         F.size("ids").cast("long").alias("n_tokens"),

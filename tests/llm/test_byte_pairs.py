@@ -11,7 +11,7 @@ import tiktoken
 
 from coldchain.llm import byte_pairs
 
-PARTS = ["a", "the", "don't", "we'll", "'", "'s", " ", "  ", "\n\n", "\t ", "12", "3", "é", "Straße", "日本", "語", "!", "...", " ", "🙂", "x" * 40, "-", "_", "ab" * 30]
+PARTS = ["a", "the", "don't", "we'll", "'", "'s", " ", "  ", "\n\n", "\t ", "12", "3", "é", "Straße", "日本", "語", "!", "...", " ", "🙂", "x" * 40, "-", "_", "ab" * 30, "'", "'re", "'ver", "'l", "S", "\u00a0", "²"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def test_ids_equal_the_library(spark, library):
     texts += texts[-3:]  # repeated rows
     rows = spark.createDataFrame([(i, "mine", t) for i, t in enumerate(texts)], "doc_id long, row string, text string")
     for chunk, overlap in ((byte_pairs.CHUNK, byte_pairs.OVERLAP), (200, 60), (37, 37)):
-        coded = byte_pairs.decode_ids(byte_pairs.encode_texts(rows, byte_pairs.load_ranks(), chunk=chunk, overlap=overlap), byte_pairs.load_ranks())
+        coded = byte_pairs.encode_texts(rows, byte_pairs.load_ranks(), chunk=chunk, overlap=overlap)
         assert coded.columns == ["doc_id", "row", "ids", "decoded"]
         found = {x.doc_id: x for x in coded.collect()}
         assert len(found) == len(texts)
@@ -36,6 +36,12 @@ def test_ids_equal_the_library(spark, library):
             assert bytes(found[i].decoded) == (text or "").encode() and found[i].row == "mine"
 
 
+def test_decoding(spark):
+    rows = spark.createDataFrame([(1, [64, 65]), (2, []), (3, None)], "doc_id long, ids array<int>")
+    found = {x.doc_id: bytes(x.decoded) for x in byte_pairs.decode_ids(rows, byte_pairs.load_ranks()).collect()}
+    assert found == {1: b"ab", 2: b"", 3: b""}
+
+
 def test_documents_equal_the_library(spark, library, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     found = {x.doc_id: x for x in byte_pairs.token_digests(docs, byte_pairs.load_ranks()).collect()}
