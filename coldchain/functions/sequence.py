@@ -3,9 +3,10 @@
 A plain ``Window.partitionBy(site).orderBy(time)`` sends every row of a site
 to one task. The default id of unprovisioned gateways can carry a third of
 all readings, so that task would hold a third of the table. The helpers here
-split each site's sequence into time buckets (clock hours), work inside each
-bucket in parallel, and carry what the earlier buckets contribute through a
-small per-bucket table, which is one row per site and hour.
+split each site's sequence into time buckets, work inside each bucket in
+parallel, and carry what the earlier buckets contribute through a small
+per-bucket table. A bucket is a clock hour of a site; hours with very many
+rows are cut further into equal spans of time.
 
 * :func:`running_sum` — exact running sum in a total order.
 * :func:`position` — 1-based position of each row in its site's order.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_seq_bucket"
+_SLICE = "_seq_slice"
 _BLOCK = "_seq_block"
 _POS = "_seq_pos"
 _CTX = "_seq_context"
@@ -30,8 +32,28 @@ _CTX = "_seq_context"
 DEFAULT_BLOCK_ROWS = 1 << 16
 
 
-def _hour_bucket(ts: str) -> Column:
-    return F.date_trunc("hour", F.col(ts))
+#: Rows of a site's hour beyond which it is cut; bounds the rows a task sorts.
+DEFAULT_BUCKET_ROWS = 1 << 20
+#: Hours that are cut at most: beyond, only those with more than this share of all rows are.
+_CUT_HOURS = 100_000
+
+
+def _bucketed(df: DataFrame, key: str, ts: str, bucket_rows: int) -> DataFrame:
+    """Add the hour of each row and its slice of the hour (0 unless the site's hour has very many rows).
+
+    The hours to cut are found by counting; as each holds more than 1/100,000 of all rows, they
+    are fewer than that and can be broadcast.
+    """
+    hours = df.groupBy(key, F.date_trunc("hour", ts).alias(_BUCKET)).agg(F.count(F.lit(1)).alias("_seq_n"))
+    total = hours.agg(F.sum("_seq_n").alias("_seq_all"))
+    limit = F.greatest(F.lit(bucket_rows), F.col("_seq_all") / _CUT_HOURS)
+    busy = (hours.crossJoin(F.broadcast(total)).filter(F.col("_seq_n") > limit)
+            .select(key, _BUCKET, F.ceil(F.col("_seq_n") / limit).alias("_seq_cuts")))
+    into_hour = (F.unix_micros(ts) - F.unix_micros(_BUCKET)) / F.lit(3_600_000_000)
+    return (df.withColumn(_BUCKET, F.date_trunc("hour", ts))
+            .join(F.broadcast(busy), [key, _BUCKET], "left")
+            .withColumn(_SLICE, F.coalesce(F.floor(into_hour * F.col("_seq_cuts")), F.lit(0)))
+            .drop("_seq_cuts"))
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:
@@ -39,52 +61,52 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 
 def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str,
-                out: str, time_col: str | None = None) -> DataFrame:
+                out: str, time_col: str | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to this row.
 
     ``order`` must start with the time column (``time_col``, default the
-    first of ``order``), which defines the hour buckets. NULL values add
+    first of ``order``), which defines the buckets. NULL values add
     nothing; ``out`` is NULL until the key's first non-NULL value.
     """
     ts = time_col or order[0]
-    b = df.withColumn(_BUCKET, _hour_bucket(ts))
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*_order_cols(order)).rowsBetween(
+    b = _bucketed(df, key, ts, bucket_rows)
+    in_bucket = Window.partitionBy(key, _BUCKET, _SLICE).orderBy(*_order_cols(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = b.withColumn("_seq_local", F.sum(value).over(in_bucket))
     # Totals from the bucketed rows reuse their shuffle, so the input is scanned once.
-    totals = local.groupBy(key, _BUCKET).agg(F.sum(value).alias("_seq_total"))
-    earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, _BUCKET, F.sum("_seq_total").over(earlier).alias("_seq_before"))
-    joined = local.join(offsets, [key, _BUCKET], "left")
+    totals = local.groupBy(key, _BUCKET, _SLICE).agg(F.sum(value).alias("_seq_total"))
+    earlier = Window.partitionBy(key).orderBy(_BUCKET, _SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, _BUCKET, _SLICE, F.sum("_seq_total").over(earlier).alias("_seq_before"))
+    joined = local.join(offsets, [key, _BUCKET, _SLICE], "left")
     both_null = F.col("_seq_before").isNull() & F.col("_seq_local").isNull()
     total = F.when(both_null, F.lit(None)).otherwise(
         F.coalesce(F.col("_seq_before"), F.lit(0.0)) + F.coalesce(F.col("_seq_local"), F.lit(0.0)))
-    return joined.withColumn(out, total).drop(_BUCKET, "_seq_local", "_seq_before")
+    return joined.withColumn(out, total).drop(_BUCKET, _SLICE, "_seq_local", "_seq_before")
 
 
 def position(df: DataFrame, key: str, order: Sequence[str], out: str = _POS,
-             time_col: str | None = None) -> DataFrame:
+             time_col: str | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key's order.
 
     Rows that tie on every ``order`` column get distinct positions in an
     arbitrary order among themselves.
     """
     ts = time_col or order[0]
-    b = df.withColumn(_BUCKET, _hour_bucket(ts))
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*_order_cols(order))
+    b = _bucketed(df, key, ts, bucket_rows)
+    in_bucket = Window.partitionBy(key, _BUCKET, _SLICE).orderBy(*_order_cols(order))
     local = b.withColumn("_seq_rank", F.row_number().over(in_bucket))
     # Sizes from the bucketed rows reuse their shuffle, so the input is scanned once.
-    sizes = local.groupBy(key, _BUCKET).agg(F.max("_seq_rank").alias("_seq_n"))
-    earlier = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(key, _BUCKET, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_start"))
-    joined = local.join(starts, [key, _BUCKET], "inner")
+    sizes = local.groupBy(key, _BUCKET, _SLICE).agg(F.max("_seq_rank").alias("_seq_n"))
+    earlier = Window.partitionBy(key).orderBy(_BUCKET, _SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(key, _BUCKET, _SLICE, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_start"))
+    joined = local.join(starts, [key, _BUCKET, _SLICE], "inner")
     return joined.withColumn(out, F.col("_seq_start") + F.col("_seq_rank")).drop(
-        _BUCKET, "_seq_rank", "_seq_start")
+        _BUCKET, _SLICE, "_seq_rank", "_seq_start")
 
 
 def trailing_mean(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                   preceding: int, block_rows: int = DEFAULT_BLOCK_ROWS,
-                  time_col: str | None = None) -> DataFrame:
+                  time_col: str | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add ``out``: mean of ``value`` over this row and ``preceding`` rows before it.
 
     The frame counts rows in the key's order, not time. NULL values are
@@ -92,7 +114,7 @@ def trailing_mean(df: DataFrame, key: str, order: Sequence[str], value: str, out
     """
     if block_rows <= preceding:
         raise ValueError("block_rows must exceed preceding")
-    pos = position(df, key, order, _POS, time_col)
+    pos = position(df, key, order, _POS, time_col, bucket_rows)
     own_block = F.floor((F.col(_POS) - 1) / F.lit(block_rows))
     offset = (F.col(_POS) - 1) % F.lit(block_rows)
     # The last ``preceding`` rows of a block are also sent, as context, to the next block.

@@ -8,7 +8,7 @@ import random
 import pandas as pd
 import pytest
 
-from coldchain.functions.sequence import position, running_sum, trailing_mean
+from coldchain.functions.sequence import _bucketed, position, running_sum, trailing_mean
 
 
 def _frame(spark, n=2000, seed=7):
@@ -47,6 +47,31 @@ def test_position_running_sum_and_trailing_mean_match_brute_force(spark):
         assert (got is None and pd.isna(want)) or got == pytest.approx(want, abs=1e-9)
 
 
+def test_busy_hours_are_cut(spark):
+    df = _frame(spark, n=900, seed=5)
+    exp = _expected(df.toPandas())
+    for rows in (1, 7, 50):
+        cut = _bucketed(df, "site", "ts", rows)
+        largest = cut.groupBy("site", "_seq_bucket", "_seq_slice").count().agg({"count": "max"}).first()[0]
+        assert largest <= 3 * rows + 6  # rows are spread over the hour at random
+        pos = {r.id: r.p for r in position(df, "site", ["ts", "id"], "p", bucket_rows=rows).collect()}
+        assert pos == exp["pos"].to_dict()
+        sums = {r.id: r.s for r in running_sum(df, "site", ["ts", "id"], "v", "s", bucket_rows=rows).collect()}
+        assert all((sums[k] is None and pd.isna(w)) or sums[k] == pytest.approx(w, abs=1e-9) for k, w in exp["csum"].items())
+
+
+def test_ranks_of_odd_numbers(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from coldchain.functions.ranking import rank
+
+    values = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, 5e-324, -5e-324, 1.7e308, -1.7e308]
+    values += [s * 2.0**e * (1 + d) for s in (1, -1) for e in (-1000, -3, 0, 1, 2, 900) for d in (-1e-16, -1e-15, 0, 1e-15, 0.5, 0.001, 0.0009)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values * 2)], "id int, x double")
+    want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("x").asc_nulls_first())))
+    assert sorted((r.id, r.r) for r in rank(df, "x", "r").collect()) == sorted((r.id, r.r) for r in want.collect())
+
+
 def test_trailing_mean_block_size_does_not_change_results(spark):
     df = _frame(spark, n=600, seed=3)
     a = sorted((r.id, r.m) for r in trailing_mean(df, "site", ["ts", "id"], "v", "m", 30, block_rows=31).collect())
@@ -66,10 +91,10 @@ def test_distributed_rank_matches_window_rank(spark):
              None if rnd.random() < 0.1 else float(rnd.randint(0, 40)) / 4) for _ in range(500)]
     df = spark.createDataFrame(rows, "month string, x double").withColumn("rid", F.monotonically_increasing_id())
     want = df.withColumn("r", F.rank().over(Window.orderBy(F.col("x").asc_nulls_first())))
-    got = rank(df, "x", "r", slices=7)
+    got = rank(df, "x", "r")
     assert sorted((r.rid, r.r) for r in got.collect()) == sorted((r.rid, r.r) for r in want.collect())
     want_m = df.withColumn("r", F.rank().over(Window.partitionBy("month").orderBy(F.col("x").asc_nulls_first())))
-    got_m = rank(df, "x", "r", within=["month"], slices=5)
+    got_m = rank(df, "x", "r", within=["month"])
     assert sorted((r.rid, r.r) for r in got_m.collect()) == sorted((r.rid, r.r) for r in want_m.collect())
 
 
@@ -83,6 +108,6 @@ def test_rank_does_not_depend_on_exchange_reuse(spark):
     before = spark.conf.get("spark.sql.exchange.reuse")
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
-        assert rank(df, "x", "r", slices=9).join(want, "id").where("r != want").count() == 0
+        assert rank(df, "x", "r").join(want, "id").where("r != want").count() == 0
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
