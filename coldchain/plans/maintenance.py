@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -308,24 +309,17 @@ def retention_maintenance(wh: Warehouse, as_of: dt.date, *, days: int = 730, lim
 
 
 def publish_dashboard_views(wh: Warehouse) -> DataFrame:
-    """Register the four dashboard views as session views over the stored tables.
+    """Define the four dashboard views in the warehouse database.
 
-    The views are lazy: each read plans over the tables as they are then.
-    Output: view_name and the row count read right after publishing.
+    Their SQL (``plans/views``) is stored in the catalog, so every session reads them, in UTC, on the
+    tables as they are then. Output: view_name and the row count read right after publishing.
     """
-    spark = wh.spark
-    readings, registry, kpis = (wh.name(S.READINGS_TABLE), wh.name(S.REGISTRY_TABLE), wh.name(S.KPI_TABLE))
-    plans = {
-        "vw_hourly_metrics": lambda: O.hourly_metrics(spark.table(readings)),
-        "vw_kpis_with_metadata": lambda: G.kpis_with_metadata(spark.table(kpis).select(*S.KPI_COLUMNS),
-                                                              spark.table(registry)),
-        "vw_benchmarking": lambda: G.benchmarking(spark.table(kpis).select(*S.KPI_COLUMNS), spark.table(registry)),
-        "vw_alarm_analysis": lambda: O.alarm_analysis(spark.table(readings), spark.table(registry)),
-    }
+    tables = {"readings": wh.name(S.READINGS_TABLE), "registry": wh.name(S.REGISTRY_TABLE), "kpis": wh.name(S.KPI_TABLE)}
     counts = []
     for name in VIEW_NAMES:
-        plans[name]().createOrReplaceTempView(name)
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+        text = resources.files("coldchain.plans").joinpath("views", f"{name}.sql").read_text(encoding="utf-8")
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {wh.name(name)} AS\n{text.format(**tables)}")
+        counts.append(wh.spark.table(wh.name(name)).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("view_name"), "row_count"))
     out = counts[0]
     for c in counts[1:]:
