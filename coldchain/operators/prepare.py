@@ -92,6 +92,18 @@ def conform_readings(batch: DataFrame, *, now: dt.datetime | str | None = None)
     return split_required(full, S.REQUIRED[S.READINGS_TABLE])
 
 
+def _checks(as_of: dt.datetime | str, start: dt.datetime | str, temp_range: tuple[float, float],
+            qualities: tuple[str, ...]) -> dict[str, Column]:
+    """Sanity checks of a reading by name; NULL and NaN give NULL or false."""
+    t, p = F.col("temp_cabinet"), F.col("power_consumption_kw")
+    return {
+        "timestamp": (F.col("timestamp") >= _lit_ts(start)) & (F.col("timestamp") <= _lit_ts(as_of)),
+        "temp_cabinet": t.between(*temp_range) & ~F.isnan(t),
+        "power": (p >= 0) & ~F.isnan(p),
+        "data_quality": F.col("data_quality").isin(*qualities),
+    }
+
+
 def quality_filter(r: DataFrame, as_of: dt.datetime | str, *, start: dt.datetime | str = QUALITY_START,
                    temp_range: tuple[float, float] = (-40.0, 10.0),
                    qualities: tuple[str, ...] = ("good", "suspect")) -> DataFrame:
@@ -102,13 +114,37 @@ def quality_filter(r: DataFrame, as_of: dt.datetime | str, *, start: dt.datetime
     or NaN in any of these drops the row. The time bounds are plain
     comparisons on the column, so they reach the Parquet reader.
     """
-    lo, hi = temp_range
-    t, p = F.col("temp_cabinet"), F.col("power_consumption_kw")
-    keep = ((F.col("timestamp") >= _lit_ts(start)) & (F.col("timestamp") <= _lit_ts(as_of))
-            & t.between(lo, hi) & ~F.isnan(t)
-            & (p >= 0) & ~F.isnan(p)
-            & F.col("data_quality").isin(*qualities))
-    return r.filter(keep)
+    time, temperature, power, quality = _checks(as_of, start, temp_range, qualities).values()
+    return r.filter(time & temperature & power & quality)
+
+
+def rejected_readings(batch: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Rows that lack a key or fail a check of :func:`quality_filter`, as landed, with ``reasons``.
+
+    Reasons are the names of the failed checks, ``missing_key`` first, joined by commas.
+    """
+    checks = {"missing_key": required_present(S.REQUIRED[S.READINGS_TABLE]),
+              **_checks(as_of, QUALITY_START, (-40.0, 10.0), ("good", "suspect"))}
+    failed = [F.when(~F.coalesce(passes, F.lit(False)), F.lit(name)) for name, passes in checks.items()]
+    return batch.withColumn("reasons", F.concat_ws(",", *failed)).filter("reasons != ''")
+
+
+def silver_readings(r: DataFrame, registry: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Validated readings of registered sites, one per site and UTC minute, with ``event_date``.
+
+    Of the readings that pass the checks, the one ingested last counts (NULL is earliest), then the one
+    with the greatest id. The choice is a max, so a minute with very many readings shrinks before
+    the shuffle. NaN becomes NULL.
+    """
+    clean = conform(quality_filter(r, as_of), S.READINGS, keep_extra=False)
+    sites = registry.select("installation_id").distinct()
+    order = ("ingestion_timestamp", "measurement_id")
+    rest = [c for c in S.READING_COLUMNS if c not in (*order, "installation_id")]
+    best = (clean.join(sites, "installation_id", "left_semi")
+            .groupBy("installation_id", F.date_trunc("minute", "timestamp").alias("_minute"))
+            .agg(F.max(F.struct(*order, *rest)).alias("_row")))
+    return (best.select("installation_id", "_row.*").select(*S.READING_COLUMNS)
+            .withColumn("event_date", F.to_date("timestamp")))
 
 
 def _alarm_flags(temp_band: float = 5.0, low_bar: float = 1.5, high_bar: float = 4.5) -> list[Column]:

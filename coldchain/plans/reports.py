@@ -18,6 +18,7 @@ from coldchain.operators import health as H
 from coldchain.operators import kpis as K
 from coldchain.operators import operations as O
 from coldchain.operators import prepare as P
+from coldchain.operators import reliability as L
 from coldchain.plans.maintenance import export_report_csv as export_csv
 from coldchain.session import new_run_dir
 from coldchain.sources import schemas as S
@@ -252,3 +253,22 @@ def failure_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Daily failure-risk score per registered site from its own trailing baseline."""
     t = Tables(spark, folder)
     return H.failure_risk(t.readings, t.registry)
+
+
+# Gateways, alarms and failures ---------------------------------------------------
+
+def gateway_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches without readings per registered site, and how much of each the landed batch fills."""
+    t = Tables(spark, folder)
+    return L.gateway_outages(t.readings, t.staging, t.registry)
+
+
+def alarms_before_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms of the site in the day before each equipment failure."""
+    t = Tables(spark, folder)
+    return L.alarms_before_failures(t.failures, t.readings)
+
+
+def phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """How unevenly each site's three phases are loaded, per day."""
+    return L.phase_imbalance(Tables(spark, folder).readings)

@@ -16,6 +16,7 @@ STAGING_TABLE = "sensor_measurements_staging"
 REGISTRY_TABLE = "installation_metadata"
 KPI_TABLE = "kpi_energy_monthly"
 WATERMARK_TABLE = "etl_watermark"
+FAILURES_TABLE = "equipment_failures"
 
 ALL_TABLES = (REGISTRY_TABLE, READINGS_TABLE, STAGING_TABLE, KPI_TABLE, WATERMARK_TABLE)
 
@@ -114,7 +115,17 @@ WATERMARK = _struct([
     ("recorded_at", _TS, "When the run was recorded"),
 ])
 
+FAILURES = _struct([
+    ("failure_id", _L, "Failure report id"),
+    ("installation_id", _S, "Site key; refers to installation_metadata"),
+    ("failed_at", _TS, "When the equipment failed"),
+    ("component", _S, "Component that failed"),
+    ("repaired_at", _TS, "When it worked again"),
+    ("report", _S, "Technician's report"),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
+    FAILURES_TABLE: FAILURES,
     READINGS_TABLE: READINGS,
     STAGING_TABLE: STAGING,
     REGISTRY_TABLE: REGISTRY,

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The five tables of one folder, read lazily."""
+    """The tables of one folder, read lazily."""
 
     spark: SparkSession
     folder: str
@@ -55,5 +55,9 @@ class Tables:
     def watermarks(self) -> DataFrame:
         return read_table(self.spark, self.folder, S.WATERMARK_TABLE)
 
+    @property
+    def failures(self) -> DataFrame:
+        return read_table(self.spark, self.folder, S.FAILURES_TABLE)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)

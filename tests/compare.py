@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ("installation_metadata", "sensor_measurements", "sensor_measurements_staging",
-          "kpi_energy_monthly", "etl_watermark")
+          "kpi_energy_monthly", "etl_watermark", "equipment_failures")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
