@@ -99,45 +99,82 @@ def load_readings_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
         "total_alarms_temp")
 
 
-def _promotable(batch: DataFrame, as_of: dt.datetime) -> DataFrame:
-    ok, _quarantine = P.conform_readings(batch)
-    return P.quality_filter(ok, as_of)
+#: Tables that jobs derive from the readings, beside the declared ones.
+REJECTED_TABLE = "rejected_readings"
+SILVER_TABLE = "silver_readings"
+#: Promoted rows whose KPI months are still to be recomputed.
+PENDING_TABLE = "pending_refresh"
+
 
+def store_rejected(wh: Warehouse, rejected: DataFrame) -> None:
+    """Keep rejected rows with all landed columns and their reasons, as often as they landed.
 
-#: Table of landed rows that lack a required value, beside the declared tables.
-QUARANTINE_TABLE = "rejected_rows"
+    Rows are stored under a fingerprint of all of them, so running a batch again, also after a stop,
+    replaces its own rows and adds none.
+    """
+    rows = wh.stage(rejected, "rejected")
+    sums = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    if sums[0]:
+        batch = f"{sums[0]}-{sums[1]}"
+        wh.store(REJECTED_TABLE, rows.withColumn("batch", F.lit(batch)), "batch", within=[batch])
 
 
-def store_quarantine(wh: Warehouse, rejected: DataFrame) -> None:
-    """Keep rejected rows for inspection, each distinct row once however often its batch is run.
+def rejected_readings(wh: Warehouse, as_of: dt.datetime, batch: DataFrame | None = None) -> DataFrame:
+    """Store the landed rows that validation refuses and return them with their reasons."""
+    landed = wh.table(S.STAGING_TABLE).drop("event_date") if batch is None else batch
+    rejected = P.rejected_readings(landed, _utc(as_of))
+    store_rejected(wh, rejected)
+    return rejected.select("measurement_id", "installation_id", "timestamp", "temp_cabinet", "power_consumption_kw",
+                           "data_quality", "ingestion_timestamp", "reasons")
 
-    Rows are stored as JSON with a digest, so batches with other columns share the table.
-    """
-    name = f"{wh.database}.{QUARANTINE_TABLE}"
-    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest STRING, row STRING) USING PARQUET")
-    rows = rejected.select(F.to_json(F.struct("*")).alias("row")).select(F.sha2("row", 256).alias("digest"), "row").distinct()
-    wh.stage(rows.join(wh.spark.table(name).select("digest"), "digest", "left_anti"), "quarantine").write.insertInto(name)
+
+def conform_readings(wh: Warehouse, now: dt.datetime, batch: DataFrame | None = None) -> DataFrame:
+    """Conform the landed batch to the readings schema; rows that lack a key are stored as rejected."""
+    landed = wh.table(S.STAGING_TABLE).drop("event_date") if batch is None else batch
+    ok, bad = P.conform_readings(landed, now=_utc(now))
+    store_rejected(wh, bad.withColumn("reasons", F.lit("missing_key")))
+    return ok
 
 
 def promote_staged_readings(wh: Warehouse, as_of: dt.datetime, batch: DataFrame | None = None) -> DataFrame:
     """Validate the landed batch and promote its new, plausible readings once.
 
-    Conformed rows missing a required value are quarantined; the rest must
-    pass :func:`coldchain.operators.prepare.quality_filter`. One row per
-    id is kept (latest ingested) and ids already stored are skipped. The
-    firmware columns are added to the readings table. Returns the promoted
-    rows with ``event_date``.
+    Rows that lack a key or fail :func:`coldchain.operators.prepare.quality_filter` are stored as
+    rejected. Of the others one row per id is kept (latest ingested) and ids already stored are
+    skipped. The firmware columns are added to the readings table. What is promoted is noted first in
+    the table of pending refreshes, so a run that stops later still has its months recomputed. Returns
+    the promoted rows with ``event_date``.
     """
     if batch is None:
-        batch = wh.table(S.STAGING_TABLE)
+        batch = wh.table(S.STAGING_TABLE).drop("event_date")
     wh.add_columns(S.READINGS_TABLE, S.FIRMWARE_COLUMNS.fields)
-    store_quarantine(wh, P.conform_readings(batch)[1])
-    new = P.new_readings(_promotable(batch, _utc(as_of)), wh.table(S.READINGS_TABLE))
+    rejected_readings(wh, as_of, batch)
+    ok, _ = P.conform_readings(batch)
+    new = P.new_readings(P.quality_filter(ok, _utc(as_of)), wh.table(S.READINGS_TABLE))
     staged = wh.stage(new.withColumn("event_date", F.to_date("timestamp")), "promote")
-    wh.append(S.READINGS_TABLE, staged)
+    top = staged.agg(F.count("*").alias("n"), F.max("ingestion_timestamp").alias("w")).first()
+    if top["n"]:
+        wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(PENDING_TABLE)} (report_month DATE, last_processed TIMESTAMP, rows_loaded BIGINT) USING parquet")
+        P.months_touched(staged).select("report_month", F.lit(top["w"]), F.lit(top["n"])).write.insertInto(wh.name(PENDING_TABLE))
+        wh.append(S.READINGS_TABLE, staged)
     return staged.select(*S.STAGING_COLUMNS, "event_date")
 
 
+def build_silver_readings(wh: Warehouse, as_of: dt.datetime, days: DataFrame | None = None) -> DataFrame:
+    """Build the silver table: validated readings of registered sites, one per site and minute.
+
+    With ``days`` (a frame with ``event_date``, such as promoted rows), only those days are read and
+    replaced. Building again leaves the same table. Returns the stored table.
+    """
+    stored = wh.table(S.READINGS_TABLE)
+    within = None
+    if days is not None:  # at most one value per stored day
+        touched = {r[0] for r in days.select("event_date").distinct().collect()}
+        stored, within = stored.filter(_among("event_date", touched)), [str(d) for d in touched]
+    wh.store(SILVER_TABLE, P.silver_readings(stored, wh.table(S.REGISTRY_TABLE), as_of), "event_date", within)
+    return wh.spark.table(wh.name(SILVER_TABLE))
+
+
 def merge_new_readings(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Insert-only merge: append each unseen, valid measurement_id once."""
     ok, _quarantine = P.conform_readings(batch)
@@ -257,13 +294,13 @@ def restate_kpi_month(wh: Warehouse, month: dt.date = dt.date(2024, 10, 1)) -> D
 
 
 def land_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Land a batch in the staging table (same columns as the readings) for checks.
+    """Land a batch in the staging table for checks, in place of the batch before it.
 
     Columns newer gateways send are added to the staging table first.
     """
     extra = [f for f in batch.schema.fields if f.name not in wh.table(S.STAGING_TABLE).columns]
     wh.add_columns(S.STAGING_TABLE, extra)
-    wh.append(S.STAGING_TABLE, batch)
+    wh.replace_all(S.STAGING_TABLE, batch)
 
 
 def incremental_kpi_refresh(wh: Warehouse, as_of: dt.date, run_time: dt.datetime, *,
@@ -339,19 +376,22 @@ def export_report_csv(readings: DataFrame, path: str, start: dt.date, end: dt.da
 def end_to_end_refresh(wh: Warehouse, as_of: dt.date, run_time: dt.datetime) -> DataFrame:
     """Scheduled refresh: create tables, promote the landed batch, refresh months, publish views.
 
-    The months refreshed are those of every valid batch row, promoted now
-    or by an earlier run that stopped before finishing, so a restart
-    recomputes what the stopped run left undone. The watermark row is
-    written last, after every other write succeeded; any failing step
-    raises and the later steps are not run.
+    The months of the promoted rows are recomputed, and those that an earlier run promoted but stopped
+    before finishing; a run that promotes nothing changes no month and records no load. The
+    watermark row is written after every other write succeeded; any failing step raises and the later
+    steps are not run.
     """
     wh.create_tables()
-    cutoff = end_of_day(as_of)
-    promote_staged_readings(wh, cutoff)
-    valid = _promotable(wh.table(S.STAGING_TABLE), cutoff)
-    top = valid.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_timestamp").alias("w")).first()
-    if top["n"]:
-        monthly_kpi_job(wh, run_time, P.months_touched(valid))
+    promote_staged_readings(wh, end_of_day(as_of))
+    pending = None
+    if wh.exists(PENDING_TABLE):
+        pending = wh.stage(wh.spark.table(wh.name(PENDING_TABLE)).distinct(), "pending")
+        loads = pending.select("last_processed", "rows_loaded").distinct()
+        load = loads.agg(F.max("last_processed").alias("w"), F.sum("rows_loaded").alias("n")).first()
+    if pending is not None and load["n"]:
+        monthly_kpi_job(wh, run_time, pending)
     publish_dashboard_views(wh).collect()
-    record_watermark(wh, top["w"], top["n"], run_time)
+    if pending is not None and load["n"]:
+        record_watermark(wh, load["w"], load["n"], run_time)
+        pending.limit(0).write.insertInto(wh.name(PENDING_TABLE), overwrite=True)
     return wh.row_counts()

@@ -171,11 +171,6 @@ def period_report(spark: SparkSession, folder: str, start: dt.date = PERIOD[0],
 
 # Preparing readings -------------------------------------------------------------
 
-def conform_readings(spark: SparkSession, folder: str, now: dt.datetime = AS_OF) -> DataFrame:
-    ok, _quarantine = P.conform_readings(Tables(spark, folder).staging, now=now)
-    return ok
-
-
 def quality_filter(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     return P.quality_filter(Tables(spark, folder).readings, as_of)
 

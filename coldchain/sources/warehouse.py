@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldchain.session import ensure_utc, new_run_dir
+from coldchain.session import discard, ensure_utc, new_run_dir, scratch_dir
 from coldchain.sources import schemas as S
 
 _LAYERS = {
@@ -207,14 +207,52 @@ class Warehouse:
             self.spark.conf.set(key, before)
         return staged
 
+    def replace_all(self, table: str, df: DataFrame) -> None:
+        """Replace all rows of a table by those of ``df``, which must not read that table."""
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "static")
+        try:
+            self._layout(table, self._ordered(table, df)).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
+
+    def store(self, table: str, df: DataFrame, partition: str, within: Iterable[str] | None = None) -> None:
+        """Store derived rows by ``partition``, replacing what the table held there.
+
+        The table is made with the columns of ``df`` if absent, and gets columns it lacks. ``within``
+        names the partitions that ``df`` covers (default: all that exist); those without rows now are
+        dropped, all others stay. Storing the same rows again leaves the same table.
+        """
+        if not self.exists(table):
+            fields = [f for f in df.schema.fields if f.name != partition] + [df.schema[partition]]
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} (\n  {_ddl_columns(T.StructType(fields), ())}\n) "
+                           f"USING parquet PARTITIONED BY (`{partition}`)")
+        self.add_columns(table, df.schema.fields)
+        path = scratch_dir(self.spark, table)
+        df.write.partitionBy(partition).parquet(f"{path}/rows")
+        staged = self.spark.read.schema(df.schema).parquet(f"{path}/rows")
+        made = {r[0] if isinstance(r[0], str) else str(r[0]) for r in staged.select(partition).distinct().collect()}
+        columns = self.spark.table(self.name(table)).columns
+        rows = staged.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in columns])
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            rows.repartitionByRange(partition, *columns[:2]).sortWithinPartitions(partition, *columns[:2]).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
+        covered = self.partition_values(table) if within is None else [v for v in self.partition_values(table) if v in set(within)]
+        self.drop_partitions(table, [v for v in covered if v not in made], partition)
+        discard(self.spark, path)
+
     def partition_values(self, table: str) -> list[str]:
         """Stored partition values (metadata only, one entry per partition)."""
-        part = S.PARTITION_COLUMN[table]
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return [r[0].split("=", 1)[1] for r in rows if r[0].startswith(f"{part}=")]
+        return [r[0].split("=", 1)[1] for r in rows]
 
-    def drop_partitions(self, table: str, values: Iterable[str]) -> None:
-        part = S.PARTITION_COLUMN[table]
+    def drop_partitions(self, table: str, values: Iterable[str], part: str | None = None) -> None:
+        part = part or S.PARTITION_COLUMN[table]
         specs = ", ".join(f"PARTITION (`{part}` = {_quote(v)})" for v in values)
         if specs:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")

@@ -10,6 +10,7 @@ cluster the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from coldchain.operators import operations as O
 from coldchain.operators import prepare as P
 from coldchain.sources import schemas as S
 from coldchain.sources.warehouse import Warehouse
-from coldchain.streaming.sinks import read_parquet_if_any, upsert_partitions, write_batch_folder
+from coldchain.streaming.sinks import overwrite_partitions, read_parquet_if_any, stored, upsert_partitions, write_batch_folder
 
 #: Rows more than this far behind the latest event time seen are late.
 LATENESS = "7 days"
@@ -37,13 +38,21 @@ def landed(spark: SparkSession, landing: str, schema: T.StructType = S.READINGS,
 
 
 def run(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-        output_mode: str = "append", name: str | None = None) -> None:
-    """Process everything available through ``on_batch`` and wait for the end."""
+        output_mode: str = "append", name: str | None = None) -> dt.datetime | None:
+    """Process everything available through ``on_batch`` and wait for the end.
+
+    Returns the watermark at the end: no later row dated before it will be counted. None if the
+    stream has none or nothing new was read.
+    """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    writer.start().awaitTermination()
+    query = writer.start()
+    query.awaitTermination()
+    progress = query.lastProgress
+    mark = progress and progress["eventTime"].get("watermark")
+    return dt.datetime.fromisoformat(mark) if mark else None
 
 
 # ingestion ---------------------------------------------------------------------
@@ -79,7 +88,8 @@ def ingest_readings(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
                 owned = (earlier.filter(F.col("batch_id") != batch_id).groupBy("measurement_id")
                          .agg(F.max("ingestion_timestamp").alias("_prev")))
                 newer = (latest.join(owned, "measurement_id", "inner")
-                         .filter(F.col("ingestion_timestamp") > F.col("_prev")))
+                         .filter((F.col("ingestion_timestamp") > F.col("_prev"))  # NULL counts as earliest
+                                 | (F.col("_prev").isNull() & F.col("ingestion_timestamp").isNotNull())))
                 decided = decided.unionByName(newer.select("measurement_id", "ingestion_timestamp", "event_date",
                                                            F.lit("newer").alias("kind")))
             write_batch_folder(decided, ledger, batch_id)
@@ -111,24 +121,38 @@ def ingest_readings(spark: SparkSession, landing: str, wh: Warehouse, checkpoint
 
 # windowed views ------------------------------------------------------------------
 
+def close_windows(spark: SparkSession, out: str, until: dt.datetime, scratch: str) -> None:
+    """Mark the stored hours that ended by ``until`` as final, each once.
+
+    Hours marked before are left alone: their files say so in their statistics and aren't read.
+    """
+    last = int((until - dt.timedelta(hours=1)).strftime("%Y%m%d%H"))
+    ended = spark.read.parquet(out).where(F.col("hour_key") <= last)
+    due = ended.where("NOT is_final").select("hour_key").distinct()
+    closed = ended.join(F.broadcast(due), "hour_key", "left_semi").withColumn("is_final", F.lit(True))
+    overwrite_partitions(stored(closed, f"{scratch}/closed"), out, "hour_key")
+
+
 def hourly_metrics_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           files_per_batch: int | None = None, lateness: str = LATENESS) -> DataFrame:
     """Hourly site metrics (every hour, meter rise) in tumbling one-hour windows.
 
-    Rows later than ``lateness`` behind the latest event time are dropped
-    by the watermark, which also closes windows so their state is freed.
-    Windows are emitted as they change and upserted into ``out``, which is
-    partitioned by hour, so a micro-batch rewrites only the hours it touched
-    and the table always holds every window, open or closed.
+    Rows later than ``lateness`` behind the latest event time are dropped by the watermark, which also
+    closes windows so their state is freed. Windows are upserted into ``out``, partitioned by hour, as
+    they change, so the table always holds every window. ``is_final`` tells those that the watermark
+    has closed: such a window is marked once, at the end of a run, and never changes again.
     """
     stream = landed(spark, landing, S.READINGS, files_per_batch).withWatermark("timestamp", lateness)
     metrics = O.hourly_metrics(stream, every=None, energy="delta", streaming=True)
+    scratch = f"{checkpoint}-scratch"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
-        upsert_partitions(rows, out, ["installation_id", "hour"], "hour_key", f"{checkpoint}-scratch")
+        rows = batch.withColumns({"is_final": F.lit(False), "hour_key": F.date_format("hour", "yyyyMMddHH")})
+        upsert_partitions(rows, out, ["installation_id", "hour"], "hour_key", scratch)
 
-    run(metrics, checkpoint, on_batch, output_mode="update")
+    closed_until = run(metrics, checkpoint, on_batch, output_mode="update")
+    if closed_until:
+        close_windows(spark, out, closed_until, scratch)
     return _read_result(spark, out, O.HOURLY_METRIC_COLUMNS)
 
 
@@ -169,12 +193,11 @@ def monthly_kpis_stream(spark: SparkSession, landing: str, registry: DataFrame,
     keys = list(K.SITE_MONTH_KEYS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, base, keys, "report_month", f"{checkpoint}-scratch")
+        batch = upsert_partitions(batch, base, keys, "report_month", f"{checkpoint}-scratch")
         months = batch.select("report_month").distinct()
         rows = spark.read.parquet(base).join(F.broadcast(months), "report_month", "left_semi")
         kpis = K.finish_monthly_kpis(rows)
-        (kpis.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_month").parquet(out))
+        overwrite_partitions(kpis, out, "report_month")
 
     run(agg, checkpoint, on_batch, output_mode="update")
     return _read_result(spark, out, K.MONTHLY_KPI_COLUMNS)
@@ -185,43 +208,21 @@ def monthly_kpis_stream(spark: SparkSession, landing: str, registry: DataFrame,
 _SPIKE_COLUMNS = [*S.READING_COLUMNS, "temp_30min_avg", "temp_deviation"]
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, so later steps reuse the result."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def context_start(history: DataFrame, starts: DataFrame, preceding: int, scratch: str,
-                  first_window_minutes: int = 60, max_rounds: int = 24) -> DataFrame:
-    """Per site, a time from which at least ``preceding`` rows precede ``_from``.
+def affected_days(counts: DataFrame, preceding: int) -> DataFrame:
+    """Which site-days have frames that new rows change, and which are needed to compute those.
 
-    Counts rows per site and minute in a window before ``_from`` (a small
-    aggregate), takes the latest minute at which the running count reaches
-    ``preceding``, and doubles the window for the sites still short. A site
-    without that many earlier rows gets no bound (all of its history).
-    Returns (installation_id, _ctx_from) for the sites that have a bound;
-    intermediate tables are staged under ``scratch``, not collected.
+    ``counts`` has the rows of every day (n) of the sites concerned, and whether the day has new rows
+    (is_new). A new row is in the frames of the ``preceding`` rows after it. Returns installation_id,
+    event_date and redo, which is false for days that only give the rows before.
     """
-    found = None
-    pending = starts
-    minutes = first_window_minutes
-    for round_ in range(max_rounds):
-        lo = F.col("_from") - F.expr(f"INTERVAL {minutes} MINUTES")
-        recent = (history.join(pending, "installation_id")
-                  .filter((F.col("timestamp") < F.col("_from")) & (F.col("timestamp") >= lo)))
-        per_minute = recent.groupBy("installation_id", F.date_trunc("minute", "timestamp").alias("_minute")) \
-            .agg(F.count(F.lit(1)).alias("_n"))
-        back = Window.partitionBy("installation_id").orderBy(F.col("_minute").desc()).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        enough = (per_minute.withColumn("_cum", F.sum("_n").over(back)).filter(F.col("_cum") >= preceding)
-                  .groupBy("installation_id").agg(F.max("_minute").alias("_ctx_from")))
-        enough = _stage(enough, f"{scratch}/enough-{round_}")
-        found = enough if found is None else found.unionByName(enough)
-        pending = _stage(pending.join(enough, "installation_id", "left_anti"), f"{scratch}/pending-{round_}")
-        if pending.isEmpty():
-            break
-        minutes *= 2
-    return found
+    site = Window.partitionBy("installation_id").orderBy("event_date")
+    so_far = site.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (counts.withColumn("end", F.sum("n").over(so_far)).withColumn("start", F.col("end") - F.col("n"))
+              .withColumn("redo", F.coalesce(F.col("start") < F.max(F.when(F.col("is_new"), F.col("end"))).over(so_far) + preceding, F.lit(False))))
+    following = site.rowsBetween(1, Window.unboundedFollowing)
+    next_redo = F.min(F.when(F.col("redo"), F.col("start"))).over(following)
+    return (placed.withColumn("before", F.coalesce(F.col("end") > next_redo - preceding, F.lit(False)))
+            .where("redo OR before").select("installation_id", "event_date", "redo"))
 
 
 def rolling_spikes_stream(spark: SparkSession, landing: str, store: str, out: str, checkpoint: str,
@@ -229,62 +230,49 @@ def rolling_spikes_stream(spark: SparkSession, landing: str, store: str, out: st
                           threshold_c: float = 5.0) -> DataFrame:
     """Temperature spikes over a site's trailing 31 readings, kept exact as rows arrive.
 
-    Each micro-batch is stored under ``store/batch_id=<id>`` by day (a replay
-    overwrites its own copy). A new row changes the frames of the rows after
-    it, so for each site in the batch the spikes are recomputed from its
-    earliest new reading on, with just enough earlier rows
-    (:func:`context_start`) to fill the first frames, and replace that
-    site's spikes from that time on in ``out`` (partitioned by day, only the
-    touched days rewritten). Rows arriving in time order touch only the
-    latest day or two.
+    Each micro-batch is stored under ``store/batch_id=<id>`` by day (a replay overwrites its own copy),
+    and its rows per site and day beside it. These counts tell which days hold frames that the new
+    rows change (:func:`affected_days`), mostly the day itself and the next; only they are read, with the
+    days that hold the rows before, and only their spikes are replaced in ``out``. A row with a reset
+    clock from years ago so redoes its own days and no others.
     """
     scratch = f"{checkpoint}-scratch"
     stored_schema = T.StructType(S.READINGS.fields + [T.StructField("batch_id", T.LongType()),
                                                       T.StructField("event_date", T.DateType())])
+    count_schema = "installation_id string, event_date date, n long, batch_id long"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("event_date", F.to_date("timestamp")).write.mode("overwrite")
-         .partitionBy("event_date").parquet(f"{store}/batch_id={batch_id}"))
+         .partitionBy("event_date").parquet(f"{store}/rows/batch_id={batch_id}"))
+        history = read_parquet_if_any(spark, f"{store}/rows", stored_schema)
+        mine = history.where(F.col("batch_id") == batch_id).groupBy("installation_id", "event_date").agg(F.count("*").alias("n"))
+        write_batch_folder(mine, f"{store}/counts", batch_id)
+        counts = spark.read.schema(count_schema).parquet(f"{store}/counts").where(F.col("batch_id") <= batch_id)
+        is_mine = F.col("batch_id") == batch_id
+        sites = counts.where(is_mine).select("installation_id").distinct()
+        per_day = (counts.join(sites, "installation_id", "left_semi").groupBy("installation_id", "event_date")
+                   .agg(F.sum("n").alias("n"), F.max(is_mine).alias("is_new")))
         work = f"{scratch}/batch-{batch_id}"
-        starts = _stage(batch.groupBy("installation_id").agg(F.min("timestamp").alias("_from")), f"{work}/starts")
-        if starts.isEmpty():
+        needed = stored(affected_days(per_day, preceding), f"{work}/days")
+        dates = {r[0]: r[1] for r in needed.groupBy("event_date").agg(F.max("redo")).collect()}  # at most the stored days
+        if not dates:
             return
-        history = spark.read.schema(stored_schema).parquet(store)
-        bounds = _stage(starts.join(context_start(history, starts, preceding, work), "installation_id", "left"),
-                        f"{work}/bounds")
-        lowest = bounds.agg(F.min(F.coalesce("_ctx_from", "_from")), F.max(F.col("_ctx_from").isNull())).first()
-        scope = history.join(bounds, "installation_id")
-        if not lowest[1]:
-            scope = scope.filter(F.col("event_date") >= F.to_date(F.lit(lowest[0])))
-        scope = scope.filter(F.col("_ctx_from").isNull() | (F.col("timestamp") >= F.col("_ctx_from")))
+        scope = (history.where((F.col("batch_id") <= batch_id) & F.col("event_date").isin(list(dates)))
+                 .join(needed, ["installation_id", "event_date"], "left_semi"))
+        redo = needed.where("redo").select("installation_id", "event_date")
         fresh = (O.rolling_spikes(scope.select(*S.READING_COLUMNS), preceding=preceding, threshold_c=threshold_c)
-                 .join(starts, "installation_id")
-                 .filter(F.col("timestamp") >= F.col("_from")).drop("_from")
-                 .withColumn("event_date", F.to_date("timestamp")))
-        fresh.write.mode("overwrite").parquet(f"{scratch}/fresh-{batch_id}")
-        fresh = spark.read.parquet(f"{scratch}/fresh-{batch_id}")
-        old = read_parquet_if_any(spark, out)
+                 .withColumn("event_date", F.to_date("timestamp")).join(redo, ["installation_id", "event_date"], "left_semi")
+                 .select(*_SPIKE_COLUMNS, "event_date"))
+        redone = [d for d, again in dates.items() if again]
+        old = read_parquet_if_any(spark, out, fresh.schema)
         if old is not None:
-            stale = F.col("_from").isNotNull() & (F.col("timestamp") >= F.col("_from"))
-            replaced = old.join(starts, "installation_id", "left")
-            days = (replaced.filter(stale).select("event_date")
-                    .unionByName(fresh.select("event_date")).distinct())
-            kept = (replaced.filter(~stale | F.col("_from").isNull()).drop("_from")
-                    .join(F.broadcast(days), "event_date", "left_semi"))
-            merged = kept.select(*_SPIKE_COLUMNS, "event_date").unionByName(fresh.select(*_SPIKE_COLUMNS, "event_date"))
-        else:
-            days = fresh.select("event_date").distinct()
-            merged = fresh.select(*_SPIKE_COLUMNS, "event_date")
-        merged.write.mode("overwrite").parquet(f"{scratch}/merged-{batch_id}")
-        staged = spark.read.parquet(f"{scratch}/merged-{batch_id}")
-        # The touched days are few (the batch's time span); list them before rewriting.
-        touched_days = {r[0] for r in days.collect()}
-        written_days = {r[0] for r in staged.select("event_date").distinct().collect()}
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(out))
-        for day in sorted(touched_days - written_days):
-            (spark.createDataFrame([], staged.drop("event_date").schema).write.mode("overwrite")
-             .parquet(f"{out}/event_date={day.isoformat()}"))
+            kept = old.where(F.col("event_date").isin(redone)).join(redo, ["installation_id", "event_date"], "left_anti")
+            fresh = fresh.unionByName(kept)
+        merged = stored(fresh, f"{work}/merged")
+        written = {r[0] for r in merged.select("event_date").distinct().collect()}
+        overwrite_partitions(merged, out, "event_date")
+        for day in sorted(set(redone) - written):
+            merged.limit(0).drop("event_date").write.mode("overwrite").parquet(f"{out}/event_date={day.isoformat()}")
 
     run(landed(spark, landing, S.READINGS, files_per_batch), checkpoint, on_batch)
     return _read_result(spark, out, _SPIKE_COLUMNS)

@@ -26,7 +26,7 @@ def readings(spark, rows: list[dict]):
         minute = r.pop("minute", i)
         ts = r.pop("timestamp", T0 + dt.timedelta(minutes=minute))
         full = {**_READING_DEFAULTS, "measurement_id": f"m{i:06d}", "timestamp": ts,
-                "ingestion_timestamp": ts + dt.timedelta(minutes=1), **r}
+                "ingestion_timestamp": (ts or T0) + dt.timedelta(minutes=1), **r}
         out.append(tuple(full[c] for c in S.READING_COLUMNS))
     return spark.createDataFrame(out, S.READINGS)
 

@@ -49,6 +49,65 @@ def test_spike_stream_restart_equals_batch(spark):
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
 
 
+def test_old_and_late_rows_redo_only_their_days(spark):
+    rnd = random.Random(6)
+    day = dt.timedelta(days=1)
+    at = lambda d: T0 + d * day + dt.timedelta(seconds=rnd.randrange(86400))
+    row = lambda d, site="A": {"installation_id": site, "timestamp": at(d), "temp_cabinet": rnd.choice([4.0, 12.0, -3.0])}
+    first = [row(d, s) for d in range(8) for s in "AB" for _ in range(12 if d < 4 else 50)]
+    second = [row(-9000), row(5), row(5)]  # a reset clock, and rows that came late
+    run = new_run_dir(spark, "test-spike-days")
+    args = (spark, f"{run}/landing/*", f"{run}/store", f"{run}/out", f"{run}/ckpt")
+
+    def files():
+        found = spark.read.parquet(f"{run}/out").select("event_date", "_metadata.file_path").distinct().collect()
+        return {r.event_date: r.file_path for r in found}
+    _land(readings(spark, first), f"{run}/landing", "f0")
+    ST.rolling_spikes_stream(*args)
+    before = files()
+    both = readings(spark, first + second)
+    _land(both.where(F.expr(f"measurement_id >= 'm{len(first):06d}'")), f"{run}/landing", "f1")
+    got = ST.rolling_spikes_stream(*args)
+    key = lambda r: (r.measurement_id, round(r.temp_30min_avg, 9))
+    assert sorted(map(key, got.collect())) == sorted(map(key, O.rolling_spikes(both).collect()))
+    after = files()
+    # The old row is in the frames of the first 30 rows after it, those of three days; the late ones in those of two days.
+    changed = {(d - T0.date()).days for d in before if after[d] != before[d]}
+    assert changed == {0, 1, 2, 5, 6}
+
+
+def test_hours_are_final_once_their_allowance_has_passed(spark):
+    run = new_run_dir(spark, "test-final")
+    hour = dt.timedelta(hours=1)
+    at = lambda *hours: readings(spark, [{"timestamp": T0 + h * hour, "temp_cabinet": 4.0} for h in hours])
+
+    def read():
+        ST.hourly_metrics_stream(spark, f"{run}/landing/*", f"{run}/out", f"{run}/ckpt")
+        found = spark.read.parquet(f"{run}/out").selectExpr("*", "_metadata.file_path").collect()
+        return {int((r.hour - T0.replace(tzinfo=None)) / hour): (r.is_final, r.file_path) for r in found}
+    _land(at(0, 1, 5), f"{run}/landing", "f0")
+    assert {h: f for h, (f, _) in read().items()} == {0: False, 1: False, 5: False}
+    _land(at(7 * 24 + 2.5), f"{run}/landing", "f1")
+    second = read()
+    assert {h: f for h, (f, _) in second.items()} == {0: True, 1: True, 5: False, 170: False}
+    _land(at(1, 5, 170), f"{run}/landing", "f2")  # the first is too late
+    third = read()
+    assert {h: f for h, (f, _) in third.items()} == {0: True, 1: True, 5: False, 170: False}
+    assert second[0] == third[0] and second[1] == third[1]
+
+
+def test_a_copy_without_an_ingestion_time_is_the_earliest(spark):
+    wh = Warehouse.fresh(spark, "test-ingest-null")
+    wh.create_tables()
+    run = new_run_dir(spark, "test-ingest-null")
+    args = (f"{run}/landing/*", wh, f"{run}/ckpt", f"{run}/quarantine", f"{run}/ledger")
+    copies = [{"ingestion_timestamp": None, "temp_cabinet": 1.0}, {"ingestion_timestamp": T0, "temp_cabinet": 2.0}, {"ingestion_timestamp": None, "temp_cabinet": 3.0}]
+    for name, copy in enumerate(copies):
+        _land(readings(spark, [copy]), f"{run}/landing", f"f{name}")
+        got = ST.ingest_readings(spark, *args).collect()
+        assert [r.temp_cabinet for r in got] == [min(copy["temp_cabinet"], 2.0)]
+
+
 def test_ingest_stream_adds_each_id_once_across_restart_and_replay(spark):
     wh = Warehouse.fresh(spark, "test-ingest")
     wh.create_tables()

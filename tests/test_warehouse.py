@@ -129,13 +129,70 @@ def test_land_batch_adds_new_columns(spark, wh):
     assert wh.table(S.STAGING_TABLE).first().firmware_version == "3.0"
 
 
-def test_rejected_rows_are_kept_once(spark, wh):
-    batch = readings(spark, [{}, {}]).withColumn(
+def test_rejected_rows_are_kept_as_often_as_they_landed(spark, wh):
+    batch = readings(spark, [{}, {"temp_cabinet": 11.0, "data_quality": "GOOD"}, {"measurement_id": "m000001"}, {"power_consumption_kw": float("nan")}])
+    batch = batch.union(batch).withColumn("pressure_oil", F.lit(1.5)).withColumn(
         "installation_id", F.when(F.col("measurement_id") == "m000000", F.lit(None)).otherwise(F.col("installation_id")))
+    want = sorted(2 * [("m000000", "missing_key"), ("m000001", "temp_cabinet,data_quality"), ("m000003", "power")])
+    as_of = T0 + dt.timedelta(days=1)
+    for _ in range(2):
+        M.promote_staged_readings(wh, as_of, batch)
+        assert sorted((r.measurement_id, r.reasons) for r in M.rejected_readings(wh, as_of, batch).collect()) == want
+    kept = spark.table(wh.name(M.REJECTED_TABLE)).collect()
+    assert sorted((r.measurement_id, r.reasons) for r in kept) == want and {r.pressure_oil for r in kept} == {1.5}
+    M.rejected_readings(wh, as_of, readings(spark, [{"timestamp": None}]))
+    assert spark.table(wh.name(M.REJECTED_TABLE)).count() == 7
+
+
+def test_conforming_stores_rows_without_a_key(spark, wh):
+    M.land_batch(wh, readings(spark, [{}, {"measurement_id": None}, {"timestamp": None}]))
+    for _ in range(2):
+        assert [r.measurement_id for r in M.conform_readings(wh, T0).collect()] == ["m000000"]
+    assert {r.reasons for r in spark.table(wh.name(M.REJECTED_TABLE)).collect()} == {"missing_key"}
+    assert spark.table(wh.name(M.REJECTED_TABLE)).count() == 2
+
+
+def test_landing_twice_keeps_one_batch(spark, wh):
+    for n in (3, 2, 2):
+        M.land_batch(wh, readings(spark, [{"minute": 2000 * i} for i in range(n)]))
+        assert wh.table(S.STAGING_TABLE).count() == n
+
+
+def test_silver_holds_one_valid_reading_per_minute(spark, wh):
+    late = T0 + dt.timedelta(days=2)
+    wh.append(S.REGISTRY_TABLE, registry(spark, [{}, {}, {"installation_id": "B"}]))
+    wh.append(S.READINGS_TABLE, readings(spark, [
+        {"minute": 0, "ingestion_timestamp": None}, {"minute": 0, "temp_ambient": float("nan")}, {"minute": 0, "temp_cabinet": 99.0, "ingestion_timestamp": late},
+        {"installation_id": "X"}, {"installation_id": "B", "minute": 3000}, {"installation_id": "B", "minute": 3000}, {"minute": 3001, "data_quality": "bad"}]))
+    want = {("A", "m000001"), ("B", "m000005")}
     for _ in range(2):
-        M.promote_staged_readings(wh, T0 + dt.timedelta(days=1), batch)
-    kept = spark.table(f"{wh.database}.{M.QUARANTINE_TABLE}").collect()
-    assert len(kept) == 1 and '"m000000"' in kept[0].row
+        got = M.build_silver_readings(wh, late + dt.timedelta(days=9)).collect()
+        assert {(r.installation_id, r.measurement_id) for r in got} == want and len(got) == 2
+    assert {r.temp_ambient for r in got} == {None, 20.0}
+    new = readings(spark, [{"measurement_id": "new", "minute": 3002, "installation_id": "B"}])
+    wh.append(S.READINGS_TABLE, new)
+    before = {r[0] for r in spark.table(wh.name(M.SILVER_TABLE)).select("_metadata.file_path").distinct().collect()}
+    M.build_silver_readings(wh, late + dt.timedelta(days=9), new.select(F.to_date("timestamp").alias("event_date")))
+    after = {r[0] for r in spark.table(wh.name(M.SILVER_TABLE)).select("_metadata.file_path").distinct().collect()}
+    assert spark.table(wh.name(M.SILVER_TABLE)).count() == 3 and len(before & after) == 1
+
+
+def test_refresh_recomputes_promoted_months_only(spark, wh, monkeypatch):
+    day = dt.date(2025, 3, 1)
+    wh.append(S.REGISTRY_TABLE, registry(spark, [{}]))
+    wh.append(S.KPI_TABLE, kpis(spark, [{}, {"report_month": dt.date(2025, 1, 1)}]))
+    M.land_batch(wh, readings(spark, [{"energy_consumption_kwh": float(i), "timestamp": T0 + dt.timedelta(days=30 + i)} for i in range(3)]))
+    with monkeypatch.context() as m:  # the first run stops after the rows were promoted
+        m.setattr(M, "monthly_kpi_job", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            M.end_to_end_refresh(wh, day, T0)
+    assert wh.table(S.WATERMARK_TABLE).count() == 0
+    counts = [{r.table_name: r.row_count for r in M.end_to_end_refresh(wh, day, T0).collect()} for _ in range(2)]
+    assert counts[0] == counts[1] and counts[0][S.READINGS_TABLE] == 3
+    stored = {r.report_month: r.calculation_source for r in wh.table(S.KPI_TABLE).collect()}
+    assert stored == {dt.date(2024, 10, 1): "test", dt.date(2025, 1, 1): "test", dt.date(2025, 2, 1): "spark"}
+    (mark,) = wh.table(S.WATERMARK_TABLE).collect()
+    assert mark.rows_loaded == 3 and mark.last_processed == (T0 + dt.timedelta(days=32, minutes=1)).replace(tzinfo=None)
 
 
 def test_month_without_readings_loses_its_kpis(spark, wh):
