@@ -10,6 +10,7 @@ rows are cut further into equal spans of time.
 
 * :func:`running_sum` — exact running sum in a total order.
 * :func:`position` — 1-based position of each row in its site's order.
+* :func:`steps` — each row with the row before it.
 * :func:`trailing_mean` — mean over a row and the ``preceding`` rows before it
   in that order, whatever the time gaps, on fixed-size blocks of positions
   that carry the last ``preceding`` rows of the previous block as context.
@@ -127,3 +128,19 @@ def trailing_mean(df: DataFrame, key: str, order: Sequence[str], value: str, out
     return (spread.withColumn(out, F.avg(value).over(frame))
             .filter(~F.col(_CTX))
             .drop(_POS, _BLOCK, _CTX, "_seq_own"))
+
+
+def steps(df: DataFrame, key: str, ts: str, value: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Pairs of successive rows of each key: key, from_time, from_value, to_time and to_value.
+
+    ``df`` has at most one row per key and time. Pairs that cross buckets come from a table of each
+    bucket's first and last row.
+    """
+    b = _bucketed(df, key, ts, bucket_rows)
+    this = F.struct(F.col(ts).alias("time"), F.col(value).alias("value")).alias("_to")
+    bucket = [key, _BUCKET, _SLICE]
+    inside = b.select(key, F.lag(this).over(Window.partitionBy(*bucket).orderBy(ts)).alias("_from"), this)
+    ends = b.groupBy(*bucket).agg(F.min(this).alias("_to"), F.max(this).alias("_last"))
+    across = ends.select(key, F.lag("_last").over(Window.partitionBy(key).orderBy(_BUCKET, _SLICE)).alias("_from"), "_to")
+    both = inside.unionByName(across).filter(F.col("_from").isNotNull())
+    return both.select(key, *(F.col(f"_{side}.{part}").alias(f"{side}_{part}") for side in ("from", "to") for part in ("time", "value")))

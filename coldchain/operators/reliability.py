@@ -83,3 +83,19 @@ def phase_imbalance(readings: DataFrame) -> DataFrame:
     return used.groupBy("installation_id", F.to_date("timestamp").alias("date")).agg(
         F.count("*").alias("readings"), *(F.avg(p).alias(f"avg_phase_{n}") for n, p in zip("abc", phases, strict=True)),
         F.avg(imbalance).alias("avg_imbalance_pct"), F.max(imbalance).alias("max_imbalance_pct"))
+
+
+def ingestion_delays(readings: DataFrame, lookback_days: int = 7) -> DataFrame:
+    """How late readings arrive, per UTC day of arrival and source, in hours.
+
+    The median and the 99th percentile are delays that occur, exact to 0.01% of the rows.
+    ``beyond_lookback`` counts readings that a load looking back ``lookback_days`` would miss.
+    """
+    used = readings.where((F.col("timestamp") >= F.lit(QUALITY_START)) & F.col("ingestion_timestamp").isNotNull())
+    arrived = F.to_date("ingestion_timestamp")
+    rows = used.select(arrived.alias("arrival_date"), "source_system", _hours("timestamp", "ingestion_timestamp").alias("delay"),
+                       (F.date_diff(arrived, F.to_date("timestamp")) > lookback_days).alias("missed"))
+    return rows.groupBy("arrival_date", "source_system").agg(
+        F.count("*").alias("readings"), F.percentile_approx("delay", 0.5, 10_000).alias("median_delay_hours"),
+        F.percentile_approx("delay", 0.99, 10_000).alias("p99_delay_hours"), F.max("delay").alias("max_delay_hours"),
+        F.count_if("missed").alias("beyond_lookback"))

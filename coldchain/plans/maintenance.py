@@ -17,10 +17,13 @@ from importlib import resources
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldchain.operators import energy as E
+from coldchain.operators import equipment as Q
 from coldchain.operators import gold_reports as G
 from coldchain.operators import kpis as K
 from coldchain.operators import operations as O
 from coldchain.operators import prepare as P
+from coldchain.operators import sites as ST
 from coldchain.sources import schemas as S
 from coldchain.sources.warehouse import Warehouse
 
@@ -102,6 +105,9 @@ def load_readings_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
 #: Tables that jobs derive from the readings, beside the declared ones.
 REJECTED_TABLE = "rejected_readings"
 SILVER_TABLE = "silver_readings"
+LEDGER_TABLE = "energy_ledger"
+CYCLES_TABLE = "operating_cycles"
+SITES_TABLE = "sites"
 #: Promoted rows whose KPI months are still to be recomputed.
 PENDING_TABLE = "pending_refresh"
 
@@ -175,6 +181,25 @@ def build_silver_readings(wh: Warehouse, as_of: dt.datetime, days: DataFrame | N
     return wh.spark.table(wh.name(SILVER_TABLE))
 
 
+def energy_ledger(wh: Warehouse) -> DataFrame:
+    """Store the energy that each site drew per day, replacing the days computed. Returns the stored ledger."""
+    wh.store(LEDGER_TABLE, E.energy_ledger(wh.table(S.READINGS_TABLE), wh.table(S.REGISTRY_TABLE)), "date")
+    return wh.spark.table(wh.name(LEDGER_TABLE)).select("installation_id", "date", "energy_kwh", "meter_resets")
+
+
+def operating_cycles(wh: Warehouse) -> DataFrame:
+    """Store every compressor run, defrost and door opening by the day it began. Returns the stored cycles."""
+    cycles = Q.operating_cycles(wh.table(S.READINGS_TABLE), wh.table(S.REGISTRY_TABLE))
+    wh.store(CYCLES_TABLE, cycles.withColumn("started_on", F.to_date("started_at")), "started_on")
+    return wh.spark.table(wh.name(CYCLES_TABLE)).drop("started_on")
+
+
+def build_site_dimension(wh: Warehouse) -> DataFrame:
+    """Store one current row per site, to join in place of the registry. Returns the stored table."""
+    wh.store_whole(SITES_TABLE, ST.site_dimension(wh.table(S.REGISTRY_TABLE)))
+    return wh.spark.table(wh.name(SITES_TABLE))
+
+
 def merge_new_readings(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Insert-only merge: append each unseen, valid measurement_id once."""
     ok, _quarantine = P.conform_readings(batch)

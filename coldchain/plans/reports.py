@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldchain.operators import energy as E
+from coldchain.operators import equipment as Q
+from coldchain.operators import failure_model as FM
 from coldchain.operators import gold_reports as G
 from coldchain.operators import health as H
 from coldchain.operators import kpis as K
@@ -267,3 +270,29 @@ def alarms_before_failures(spark: SparkSession, folder: str) -> DataFrame:
 def phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly each site's three phases are loaded, per day."""
     return L.phase_imbalance(Tables(spark, folder).readings)
+
+
+def failure_forecast(spark: SparkSession, folder: str, known_at: dt.datetime = AS_OF - dt.timedelta(days=14)) -> DataFrame:
+    """Hourly risk of a failure within two days, by a model trained on what was known at ``known_at``.
+
+    Covers the site-hours from then on, none of which the model has seen.
+    """
+    t = Tables(spark, folder)
+    registered = t.readings.join(t.registry.select("installation_id").distinct(), "installation_id", "left_semi")
+    signs = FM.signs_of_failure(registered, t.failures)
+    return FM.forecast(signs, FM.fit(signs, known_at), known_at)
+
+
+def ingestion_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late readings arrive, per day and source."""
+    return L.ingestion_delays(Tables(spark, folder).readings)
+
+
+def sensor_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values and standstill of each site's sensors."""
+    return Q.sensor_health(Tables(spark, folder).readings)
+
+
+def weather_adjusted_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's daily power against its own baseline for the day's temperature."""
+    return E.weather_adjusted_power(Tables(spark, folder).readings)

@@ -217,6 +217,12 @@ class Warehouse:
         finally:
             self.spark.conf.set(key, before)
 
+    def store_whole(self, table: str, df: DataFrame) -> None:
+        """Store derived rows as a table without partitions, in place of the rows it held."""
+        if not self.exists(table):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} (\n  {_ddl_columns(df.schema, ())}\n) USING parquet")
+        df.select(*self.spark.table(self.name(table)).columns).write.insertInto(self.name(table), overwrite=True)
+
     def store(self, table: str, df: DataFrame, partition: str, within: Iterable[str] | None = None) -> None:
         """Store derived rows by ``partition``, replacing what the table held there.
 

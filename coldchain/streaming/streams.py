@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from coldchain.operators import kpis as K
 from coldchain.operators import operations as O
 from coldchain.operators import prepare as P
+from coldchain.operators import sites
 from coldchain.sources import schemas as S
 from coldchain.sources.warehouse import Warehouse
 from coldchain.streaming.sinks import overwrite_partitions, read_parquet_if_any, stored, upsert_partitions, write_batch_folder
@@ -177,6 +178,38 @@ def _read_result(spark: SparkSession, out: str, columns) -> DataFrame:
     return df.select(*columns)
 
 
+# site status -----------------------------------------------------------------------
+
+def site_status_stream(spark: SparkSession, landing: str, registry: DataFrame, board: str, checkpoint: str,
+                       as_of: dt.datetime, files_per_batch: int | None = None) -> DataFrame:
+    """A board with the latest reading of every registered site, kept current as readings arrive.
+
+    Readings outside 2024 to ``as_of`` come from wrong clocks and are ignored. Each micro-batch is
+    reduced to one row per site and merged with the board of the batch before, which has a folder of its
+    own under ``board``; so a replayed batch gives the same board, in whatever order readings arrive.
+    A site without a reading has NULL in all columns.
+    """
+    columns = ("timestamp", "ingestion_timestamp", "measurement_id", *sites.STATUS_COLUMNS)
+    schema = T.StructType([S.READINGS["installation_id"], *(S.READINGS[c] for c in columns), T.StructField("batch_id", T.LongType())])
+
+    def latest(before: int | None = None) -> DataFrame:
+        boards = read_parquet_if_any(spark, board, schema)
+        if boards is None:
+            return spark.createDataFrame([], schema).drop("batch_id")
+        boards = boards if before is None else boards.where(F.col("batch_id") < before)
+        newest = boards.agg(F.max("batch_id").alias("newest"))
+        return boards.join(F.broadcast(newest), F.col("batch_id") == F.col("newest"), "left_semi").drop("batch_id")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where((F.col("timestamp") >= F.lit(P.QUALITY_START)) & (F.col("timestamp") <= F.lit(as_of)))
+        rows = dated.select("installation_id", *columns).unionByName(latest(before=batch_id))
+        write_batch_folder(sites.latest_status(rows), board, batch_id)
+
+    run(landed(spark, landing, S.READINGS, files_per_batch), checkpoint, on_batch)
+    return (registry.select("installation_id").distinct().join(latest(), "installation_id", "left")
+            .select("installation_id", F.col("timestamp").alias("last_seen"), *sites.STATUS_COLUMNS))
+
+
 # monthly KPIs ----------------------------------------------------------------------
 
 def monthly_kpis_stream(spark: SparkSession, landing: str, registry: DataFrame, base: str, out: str,
