@@ -2,7 +2,8 @@
 
 Transcripts name speakers in many ways, not in every turn, and texts contain lines that only look like
 a speaker. Each line is in one of six hidden states: a turn of the system, user or assistant begins, or
-goes on. A line shows whose marker opens it, if any, whether it asks, and how long it is. The most
+goes on. A line shows whose marker opens it, if any, whether it asks, how long it is and whether it
+begins with a capital. The most
 likely sequence of states (Viterbi) gives the roles, so an unmarked turn is recovered from its
 neighbours and form. Work and memory grow with the lines of one transcript.
 """
@@ -29,40 +30,46 @@ _NAME = "|".join(sorted(_ROLE_OF, key=len, reverse=True))
 #: ``User:``, ``**User**:``, ``[user]``, ``<|user|>`` or ``### Instruction:``, then the text.
 MARKER = re.compile(rf"\s*(?:<\|(?:im_start\|>)?(?P<a>{_NAME})(?:\|>)?|\[(?P<b>{_NAME})\]:?|#+\s*(?P<c>{_NAME})\s*:|\**(?P<d>{_NAME})\**\s*:\**)\s?", re.IGNORECASE)
 LENGTHS = [0, 1, 60, 200]  # first length of each class
+#: Ways a line can look: its length, whether it asks, and whether it begins with a capital.
+LOOKS = 4 * len(LENGTHS)
 _PLAIN = 3  # no marker
 
 
 class Model:
-    """Log-probabilities; states 0-2 begin a turn of a role, states 3-5 continue it."""
+    """Log-probabilities; states 0-2 begin a turn of a role, states 3-5 continue it.
 
-    def __init__(self, follows: np.ndarray, asks: np.ndarray, lengths: np.ndarray, starts: np.ndarray, marked: float = 0.85, goes_on: float = 0.6):
+    ``follows`` has the role after each role, ``goes_on`` how often a line of each role is followed by
+    another of the same turn, and ``looks`` how often a line looks in each way, by state.
+    """
+
+    def __init__(self, follows: np.ndarray, goes_on: np.ndarray, looks: np.ndarray, starts: np.ndarray, marked: float = 0.85):
         step = np.full((6, 6), 1e-12)
         for role in range(3):
             for state in (role, role + 3):
-                step[state, role + 3] = goes_on
-                step[state, :3] = (1 - goes_on) * follows[role]
+                step[state, role + 3] = goes_on[role]
+                step[state, :3] = (1 - goes_on[role]) * follows[role]
         marker = np.full((6, 4), 0.002)
         for role in range(3):
             marker[role, role], marker[role, _PLAIN] = marked, 1 - marked
             marker[role + 3, _PLAIN] = 0.994
-        self.step, self.marker = np.log(step), np.log(marker)
-        self.asks = np.log(np.tile(np.stack([1 - asks, asks], axis=1), (2, 1)))
-        self.lengths = np.log(np.tile(lengths, (2, 1)))
+        self.step, self.marker, self.looks = np.log(step), np.log(marker), np.log(looks)
         self.start = np.log(np.concatenate([starts, np.full(3, 1e-9)]))
 
 
 def fit(turns: DataFrame) -> Model:
     """Learn how roles follow each other and what their lines look like from turns (conv_id, turn, role, text).
 
+    First and later lines of a turn are learnt apart, so a line also tells whether a turn begins there.
     Counts cover all turns; they are summed in groups, so only a table of roles reaches the driver.
     """
     turns = turns.where(F.col("role").isin(ROLES))
-    line = F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line")
+    lines = turns.select("role", F.posexplode(F.split(F.trim(F.coalesce("text", F.lit(""))), "\n")).alias("at", "line"))
     size = sum(((F.length("line") >= n).cast("int") for n in LENGTHS[1:]), F.lit(0))
-    asks, lengths = np.ones((3, 2)), np.ones((3, len(LENGTHS)))
-    for r in turns.select("role", line).groupBy("role", F.rtrim("line").endswith("?").alias("asks"), size.alias("size")).count().collect():
-        asks[ROLES.index(r["role"]), int(r["asks"])] += r["count"]
-        lengths[ROLES.index(r["role"]), r["size"]] += r["count"]
+    look = size * 4 + F.rtrim("line").endswith("?").cast("int") * 2 + F.col("line").rlike(r"^\p{Lu}").cast("int")
+    looks = np.full((6, LOOKS), 0.5)
+    for r in lines.groupBy("role", (F.col("at") > 0).alias("later"), look.alias("look")).count().collect():
+        looks[ROLES.index(r["role"]) + 3 * r["later"], r["look"]] += r["count"]
+    counts = looks.sum(axis=1)
     follows, starts = np.full((3, 3), 0.5), np.ones(3)
     after = turns.select("conv_id", (F.col("turn") - 1).alias("turn"), F.col("role").alias("next"))
     for r in turns.join(after, ["conv_id", "turn"]).groupBy("role", "next").count().collect():
@@ -70,7 +77,7 @@ def fit(turns: DataFrame) -> Model:
     for r in turns.where("turn = 0").groupBy("role").count().collect():
         starts[ROLES.index(r["role"])] += r["count"]
     share = lambda x: x / x.sum(axis=-1, keepdims=True)
-    return Model(share(follows), share(asks)[:, 1], share(lengths), share(starts))
+    return Model(share(follows), counts[3:] / (counts[:3] + counts[3:]), share(looks), share(starts))
 
 
 def read_turns(text: str, model: Model) -> list[dict]:
@@ -80,8 +87,9 @@ def read_turns(text: str, model: Model) -> list[dict]:
     marks = np.array([_ROLE_OF[next(g for g in m.groups() if g).lower()] if m else _PLAIN for m in found])
     plain = [x[m.end():] if m else x for x, m in zip(lines, found, strict=True)]
     asks = np.array([x.rstrip().endswith("?") for x in plain], dtype=int)
+    capital = np.array([x[:1].isupper() for x in plain], dtype=int)
     size = np.searchsorted(LENGTHS, [len(x) for x in plain], side="right") - 1
-    seen = model.marker[:, marks] + model.asks[:, asks] + model.lengths[:, size]
+    seen = model.marker[:, marks] + model.looks[:, size * 4 + asks * 2 + capital]
     score, back = model.start + seen[:, 0], np.zeros((len(lines), 6), dtype=np.int8)
     for i in range(1, len(lines)):
         reach = score[:, None] + model.step
