@@ -61,7 +61,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame, host: str, section:
 
     ``documents`` has doc_id, text and the columns named by ``host`` and ``section``; NULL counts as a
     host or section of its own. ``labels`` has doc_id and quality; a bounded sample of them is learnt
-    from. Empty texts are scored like any other.
+    from. Empty texts are scored like any other. The shares of a document's host and section come from
+    their other documents; one that is alone takes the share above.
     """
 
     def forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,20 +93,24 @@ def quality_scores(documents: DataFrame, labels: DataFrame, host: str, section:
     hosts = sections.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     total = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good")).first()
     overall = (total["good"] or 0.0) / max(total["n"] or 0, 1)
-    hosts = hosts.withColumn("host_share", _drawn("host_good", "host_n", F.lit(overall), _strength(hosts, "host_good", "host_n", F.lit(overall))))
+    host_weight = _strength(hosts, "host_good", "host_n", F.lit(overall))
+    hosts = hosts.withColumn("host_share", _drawn(F.col("host_good"), F.col("host_n"), F.lit(overall), host_weight))
     sections = sections.join(hosts, "host")
-    sections = sections.withColumn("section_share", _drawn("good", "n", F.col("host_share"), _strength(sections, "good", "n", F.col("host_share"))))
+    section_weight = _strength(sections, "good", "n", F.col("host_share"))
+    # A document's own score counts once, as evidence of its text, so its site's shares leave it out.
+    others = scored.join(sections.drop("host_share"), ["host", "section"])
+    others = others.withColumn("host_share", _drawn(F.col("host_good") - good, F.col("host_n") - 1, F.lit(overall), host_weight))
+    others = others.withColumn("section_share", _drawn(F.col("good") - good, F.col("n") - 1, F.col("host_share"), section_weight))
     odds = lambda p: F.log(p / (1 - p))
     bounded = lambda p: F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
     joint = odds(bounded(good)) + odds(bounded(F.col("section_share")))
     score = 1 / (1 + F.exp(-joint))
-    out = scored.join(sections.select("host", "section", "host_share", "section_share"), ["host", "section"])
-    return out.select("doc_id", "text_score", "host_share", "section_share", score.alias("score"), (score >= KEEP_FROM).alias("keep"))
+    return others.select("doc_id", "text_score", "host_share", "section_share", score.alias("score"), (score >= KEEP_FROM).alias("keep"))
 
 
-def _drawn(good: str, n: str, towards: Column, strength: float) -> Column:
+def _drawn(good: Column, n: Column, towards: Column, strength: float) -> Column:
     """Share of good documents, as if ``strength`` more had been seen at the share above."""
-    return (F.col(good) + strength * towards) / (F.col(n) + strength)
+    return (good + strength * towards) / (n + strength)
 
 
 def _strength(groups: DataFrame, good: str, n: str, towards: Column) -> float:

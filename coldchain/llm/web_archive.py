@@ -67,12 +67,12 @@ def read_members(source: BinaryIO) -> Iterator[bytes]:
     """Contents of the gzip members of a stream, one at a time."""
     inflate, parts, rest = zlib.decompressobj(31), [], b""
     while rest or (rest := source.read(PIECE_BYTES)):
-        parts.append(inflate.decompress(rest))
+        parts.append(inflate.decompress(rest))  # may be empty, but tells that a member began
         rest = inflate.unused_data
         if inflate.eof:
             yield b"".join(parts)
             inflate, parts = zlib.decompressobj(31), []
-    if any(parts):
+    if parts:
         raise EOFError("the archive ends within a record")
 
 

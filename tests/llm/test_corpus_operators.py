@@ -173,6 +173,32 @@ def test_damaged_record_is_noticed():
     assert web_archive.parse_record(record)["intact"] and not web_archive.parse_record(record.replace(b"payload\r", b"paxload\r"))["intact"]
 
 
+def test_archive_cut_off_anywhere_is_noticed():
+    import io
+
+    record = lambda i: web_archive.make_record(i, "u", b"payload", hashlib.sha256(b"payload").hexdigest(), None, "2025-01-01T00:00:00Z")
+    first, second = record(1), record(2)
+    assert len(list(web_archive.read_members(io.BytesIO(first + second)))) == 2
+    assert len(list(web_archive.read_members(io.BytesIO(first)))) == 1 and not list(web_archive.read_members(io.BytesIO(b"")))
+    for cut in range(1, len(second)):
+        with pytest.raises(EOFError):
+            list(web_archive.read_members(io.BytesIO(first + second[:cut])))
+
+
+def test_a_document_does_not_vouch_for_its_own_site(spark):
+    r = random.Random(3)
+    text = lambda good: " ".join(r.choices(["the", "of", "a", "river", "stone"], k=60)) + "." if good else "!!! $$$ " * r.randrange(2, 30)
+    docs = [(i, text(i % 2), f"host{i % 5}", "s") for i in range(200)] + [(900 + i, text(i), "alone", str(i)) for i in range(2)] + [(990, text(1), "single", "s")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    df = spark.createDataFrame(docs, "doc_id long, text string, host string, section string")
+    found = {x.doc_id: x for x in site_quality.quality_scores(df, labels, "host", "section").collect()}
+    assert len(found) == len(docs)
+    # Alone in its section, a document takes the host's share without itself; alone on its host, that of all.
+    assert all(abs(found[i].section_share - found[i].host_share) < 1e-12 for i in (900, 901, 990))
+    assert found[900].host_share > found[901].host_share
+    assert abs(found[990].host_share - sum(x.text_score for x in found.values()) / len(found)) < 1e-9
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "TILE_VECTORS", 16)  # several tiles
     r = np.random.default_rng(2)
