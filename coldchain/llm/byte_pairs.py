@@ -38,9 +38,10 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK, OVERLAP = 100_000, 1_000
 #: Bytes of text that a task encodes at once.
 BATCH_BYTES = 500_000
-#: Pre-tokens that a task remembers; it starts afresh when they are this many.
-REMEMBERED = 100_000
+#: Pre-tokens that a task remembers; when they are this many, those not used since it last had as many go.
+REMEMBERED = 200_000
 
+_NONE = 1 << 31  # above every rank
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _LETTER_ENDS = regex.compile(r"\p{L}(?=\P{L})")
 
@@ -54,6 +55,7 @@ class Vocabulary:
         self.ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.known: dict[int, bytes] = {}
+        self.earlier: dict[int, bytes] = {}
         every = "".join(map(chr, [*range(0xD800), *[0] * 0x800, *range(0xE000, 0x110000)]))
         self.kinds = np.full(len(every), _OTHER, dtype=np.uint8)
         for kind, characters in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
@@ -72,6 +74,23 @@ class Vocabulary:
         rank = self.ranks.get
         if data in self.ranks:
             return [self.ranks[data]]
+        if len(data) > 100:
+            return self.merge_long(data)
+        parts = [data[i : i + 1] for i in range(len(data))]
+        joint = [rank(data[i : i + 2], _NONE) for i in range(len(data) - 1)]
+        while joint and (lowest := min(joint)) < _NONE:
+            i = joint.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del joint[i]
+            if i:
+                joint[i - 1] = rank(parts[i - 1] + parts[i], _NONE)
+            if i < len(joint):
+                joint[i] = rank(parts[i] + parts[i + 1], _NONE)
+        return [self.ranks[p] for p in parts]
+
+    def merge_long(self, data: bytes) -> list[int]:
+        """``merge`` with the neighbours in a queue, so the time grows hardly faster than the text."""
+        rank = self.ranks.get
         n = len(data)
         end = list(range(1, n + 1))  # of the part that starts here; 0: no part does
         before = list(range(-1, n))  # start of the part on the left
@@ -130,11 +149,12 @@ class Vocabulary:
             at = np.concatenate(([0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))))[np.append(starts, len(codes))]
         hashes, example, piece = np.unique(run_hashes(np.frombuffer(data, dtype=np.uint8), at[:-1], at[1:], EXACT), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.earlier, self.known = self.known, {}
         found = list(map(self.known.get, hashes.tolist()))
         for i, ids in enumerate(found):
             if ids is None:
-                found[i] = array("i", self.merge(data[at[example[i]] : at[example[i] + 1]])).tobytes()
+                ids = self.earlier.get(int(hashes[i]))
+                found[i] = ids or array("i", self.merge(data[at[example[i]] : at[example[i] + 1]])).tobytes()
                 if len(found[i]) < 400:
                     self.known[int(hashes[i])] = found[i]
         sizes = np.array(list(map(len, found))) >> 2
