@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldchain.llm.words import EXACT, run_hashes
+from coldchain.llm.words import EXACT, release_memory, run_hashes
 
 SPACE = "▁"  # stands for a space within pieces
 MODEL_FILE = "piece_bpe_32k.model"
@@ -298,6 +298,7 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "id
                 rows = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*(rows.column(batch.schema.get_field_index(f.name)) for f in kept), *columns], schema.names)
                 start = end
+            release_memory()
 
     return df.mapInArrow(task, schema)
 

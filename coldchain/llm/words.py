@@ -9,6 +9,7 @@ needs all their bits to collide.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -49,7 +50,7 @@ EXACT = mix(np.arange(1, 257, dtype=np.uint64))
 FOLDED = EXACT[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, modulo 2**64."""
     out = []
@@ -64,6 +65,19 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(1 << max(20, int(n - 1).bit_length()))
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+
+
+def release_memory() -> None:
+    """Give memory that isn't in use back to the system.
+
+    Python workers live on after their task, beside those of other stages, and would keep it.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def text_blocks(column: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``block_bytes``.
 
@@ -84,6 +98,7 @@ def text_blocks(column: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[
         end = min(max(end, row + 1), len(column))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    release_memory()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
