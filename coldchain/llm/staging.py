@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from coldchain.session import new_run_dir
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write the rows as Parquet in the shared folder and read them back.
 
     Cuts the plan, so a lost executor costs only its own tasks, and later steps read the rows
     instead of making them again.
     """
     path = f"{new_run_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
