@@ -19,11 +19,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The texts with a unique doc_id in the order of the given ones, NULL last; ``row`` has the other columns."""
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+def _keyed(docs: DataFrame, in_order: bool = True) -> DataFrame:
+    """The texts with a unique doc_id; ``row`` has the other columns.
+
+    Ids follow the order of the given ones, NULL last, if ``in_order``; otherwise no row is moved.
+    """
+    if in_order:
+        docs = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     rest = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
-    return staged(ordered.select(F.monotonically_increasing_id().alias("doc_id"), "text", rest), "keyed-rows")
+    return staged(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", rest), "keyed-rows", "zstd")
 
 
 def _given(rows: DataFrame, docs: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Rows with the same doc_id, or none, stay or go each by its own text.
     """
-    rows = _keyed(docs)
+    rows = _keyed(docs, in_order=False)
     found = contamination.find_contamination(rows, _table(spark, folder, "benchmark"))
     return _given(rows.join(found.where("size(spans) > 0").select("doc_id"), "doc_id", "left_anti"), docs)
 
