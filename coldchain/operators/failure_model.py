@@ -62,6 +62,8 @@ def fit(signs: DataFrame, known_at: dt.datetime, horizon_hours: int = HORIZON_HO
     """
     past = _vectors(signs.where(F.col("at") + F.expr(f"INTERVAL {horizon_hours} HOURS") <= F.lit(known_at)))
     past = past.select("signs", F.col("fails").cast("double").alias("label"))
+    if past.isEmpty():
+        raise ValueError(f"no site-hour has a known outcome at {known_at}")
     model = LogisticRegression(featuresCol="signs", regParam=0.01).fit(past)
     share = past.agg(F.avg("label")).first()[0]
     risk = model.transform(past).select(vector_to_array("probability")[1].alias("risk"))
