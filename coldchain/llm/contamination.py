@@ -28,16 +28,22 @@ SHINGLE_WORDS = 3
 #: Benchmark text per pass over the documents.
 INDEX_BYTES = 16 << 20
 _FILTER_BITS = 20
+#: Candidates that are compared at once.
+_CANDIDATES = 1 << 20
 
 
 class Index(NamedTuple):
-    """Windows of one length in words, ordered by their rarest shingle."""
+    """Distinct windows of one length in words, ordered by their rarest shingle.
+
+    Window ``i`` belongs to the items ``items[bounds[i]:bounds[i + 1]]``.
+    """
 
     width: int
     shingles: np.ndarray
     offsets: np.ndarray
     words: np.ndarray
     items: np.ndarray
+    bounds: np.ndarray
     seen: np.ndarray
 
 
@@ -56,6 +62,10 @@ def build_index(texts: list[str | None], window: int = WINDOW_WORDS) -> list[Ind
         starts = np.concatenate([np.arange(words.bounds[i], words.bounds[i + 1] - width + 1) for i in items])
         owner = np.repeat(items, counts[items] - width + 1)
         content = words.hashes[starts[:, None] + np.arange(width)]
+        order = np.argsort(_rolled(content), kind="stable")
+        content, owner = content[order], owner[order]
+        new = np.concatenate(([True], (content[1:] != content[:-1]).any(axis=1)))
+        content, number = content[new], np.cumsum(new) - 1
         size = min(SHINGLE_WORDS, width)
         shingles = np.stack([_rolled(content[:, i : i + size]) for i in range(width - size + 1)], axis=1)
         values, inverse, frequency = np.unique(shingles, return_inverse=True, return_counts=True)
@@ -65,7 +75,9 @@ def build_index(texts: list[str | None], window: int = WINDOW_WORDS) -> list[Ind
         order = np.argsort(key, kind="stable")
         seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
         seen[key >> np.uint64(64 - _FILTER_BITS)] = True
-        out.append(Index(width, key[order], offset[order], content[order], owner[order], seen))
+        belongs = np.unique(np.argsort(order)[number] * len(texts) + owner)
+        bounds = np.searchsorted(belongs, np.arange(len(order) + 1) * len(texts))
+        out.append(Index(width, key[order], offset[order], content[order], belongs % len(texts), bounds, seen))
     return out
 
 
@@ -76,22 +88,31 @@ def _rolled(content: np.ndarray) -> np.ndarray:
 
 
 def find_windows(words: Words, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, item) of every occurrence of the index's windows in the documents' words."""
+    """(first word, window) of every occurrence of the index's windows in the documents' words."""
     size = min(SHINGLE_WORDS, index.width)
     shingles, bounds = windows(words, size)
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     near = np.flatnonzero(index.seen[shingles >> np.uint64(64 - _FILTER_BITS)])
     begin, end = (np.searchsorted(index.shingles, shingles[near], side=side) for side in ("left", "right"))
-    hit = np.repeat(np.arange(len(near)), end - begin)
-    entry = np.arange(len(hit)) - np.repeat(np.cumsum(end - begin) - end, end - begin)
-    place, doc = near[hit], doc[near[hit]]
-    start = words.bounds[doc] + place - bounds[doc] - index.offsets[entry]
-    fits = (start >= words.bounds[doc]) & (start + index.width <= words.bounds[doc + 1])
-    start, entry = start[fits], entry[fits]
-    same = np.ones(len(start), dtype=bool)
-    for i in range(index.width):
-        same[same] = words.hashes[start[same] + i] == index.words[entry[same], i]
-    return start[same], index.items[entry[same]]
+    found = []
+    for part in np.split(np.arange(len(near)), np.flatnonzero(np.diff(np.cumsum(end - begin) // _CANDIDATES)) + 1):
+        many = end[part] - begin[part]
+        hit = np.repeat(part, many)
+        entry = begin[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
+        text = doc[near[hit]]
+        start = words.bounds[text] + near[hit] - bounds[text] - index.offsets[entry]
+        fits = (start >= words.bounds[text]) & (start + index.width <= words.bounds[text + 1])
+        start, entry = start[fits], entry[fits]
+        for i in range(index.width):
+            same = words.hashes[start + i] == index.words[entry, i]
+            start, entry = start[same], entry[same]
+        found.append((start, entry))
+    return np.concatenate([s for s, _ in found]), np.concatenate([e for _, e in found])
+
+
+def _items_of(index: Index, entries: np.ndarray) -> np.ndarray:
+    """The distinct items that windows belong to."""
+    return np.unique(np.concatenate([index.items[index.bounds[e] : index.bounds[e + 1]] for e in np.unique(entries)]))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least_words: int = 1) -> DataFrame:
@@ -102,7 +123,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     they belong to. NULL and empty texts have no words. Items of fewer than ``least_words`` words are
     left out. Every row of ``documents`` is reported by itself, also if its id is NULL or repeats.
     """
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("length(text) > 0")
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("length(text) > 0").distinct()
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // INDEX_BYTES) or 1
     if parts > 1:  # passes are merged by a stored key of the row, as ids may be NULL or repeat
@@ -110,7 +131,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         documents = staged(documents.select(key.alias("doc_id"), "text"), "keyed-documents")
     found = None
     for part in range(parts):
-        rows = (benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else benchmark).collect()
+        rows = (benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else benchmark).collect()
         if least_words > 1:
             enough = np.diff(_hash_words([r["text"] for r in rows]).bounds) >= least_words
             rows = [r for r, keep in zip(rows, enough, strict=True) if keep]
@@ -132,11 +153,11 @@ def _one_pass(documents: DataFrame, ids: list[str | None], indexes: list[Index])
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(1)):
                 words = find_words(data, offsets, ALPHANUMERIC)
-                found = [(index.width, *find_windows(words, index)) for index in indexes]
+                found = [(index, *find_windows(words, index)) for index in indexes]
                 change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-                for width, start, _ in found:
+                for index, start, _ in found:
                     np.add.at(change, start, 1)
-                    np.add.at(change, start + width, -1)
+                    np.add.at(change, start + index.width, -1)
                 covered = np.cumsum(change[:-1]) > 0
                 doc_of = lambda at: np.searchsorted(words.bounds, at, side="right") - 1
                 before = np.concatenate(([False], covered[:-1]))
@@ -148,10 +169,10 @@ def _one_pass(documents: DataFrame, ids: list[str | None], indexes: list[Index])
                 for d, a, b in zip(doc_of(starts).tolist(), starts.tolist(), ends.tolist(), strict=True):
                     spans[d].append({"start": a - int(words.bounds[d]), "end": b - int(words.bounds[d])})
                 items: list[list] = [[] for _ in range(last - first)]
-                pairs = {pair for _, start, item in found for pair in zip(doc_of(start).tolist(), item.tolist(), strict=True)}
-                for d, item in pairs:
-                    if names[item] is not None:
-                        items[d].append(names[item])
+                for index, start, entry in found:
+                    doc = doc_of(start)
+                    for d in np.unique(doc).tolist():
+                        items[d] += [names[i] for i in _items_of(index, entry[doc == d]).tolist() if names[i] is not None]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, last - first), pa.array(np.diff(words.bounds)),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(items, pa.list_(pa.string())),

@@ -143,6 +143,16 @@ def test_contamination_keeps_rows_with_null_and_repeated_ids(spark, monkeypatch,
     assert sorted((x.doc_id or 0, x.n_words, x["items"]) for x in got) == [(0, 1, []), (0, 5, ["1"]), (7, 2, []), (7, 6, ["2"])]
 
 
+def test_contamination_of_one_word_repeated(spark):
+    again = "again " * 50_000
+    items = [("a", again), ("b", again), ("b", again), ("c", again + "end"), ("d", "other")]
+    docs = [(1, again), (2, "start " + again + "end"), (3, "again " * 9)]
+    found = contamination.find_contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id string, text string"))
+    assert {x.doc_id: ([tuple(s) for s in x.spans], x["items"]) for x in found.collect()} == {
+        1: ([(0, 50_000)], ["a", "b", "c"]), 2: ([(1, 50_002)], ["a", "b", "c"]), 3: ([], []),
+    }
+
+
 def test_pipeline_stages_judge_rows_with_null_and_repeated_ids(spark, tmp_path):
     item = " ".join(f"asked{i}" for i in range(12))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
