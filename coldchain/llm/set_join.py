@@ -261,7 +261,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = members.join(groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     open_ = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.sum(F.xxhash64("doc").cast("decimal(20,0)")).alias("who"))
     open_ = open_.where("low < high").groupBy("size", "who").agg(F.min("key").alias("key"))  # keys of the same documents need one look
-    placed = staged(placed.join(open_.select("key"), "key").select("key", "part", "groups", "doc", "n", "component"), "open-keys")
+    # dealt anew by the documents counted under each key, as many may share one whose shingles aren't frequent
+    open_ = open_.select("key", F.ceil(F.col("size") / GROUP_DOCUMENTS).cast("int").alias("groups"))
+    placed = placed.drop("groups", "part").join(open_, "key").withColumn("part", F.expr("cast(pmod(xxhash64(doc), groups) as int)"))
+    placed = staged(placed.select("key", "part", "groups", "doc", "n", "component"), "open-keys")
     sketches = texts.join(placed.select(F.col("doc").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "doc long, sketch binary")
     dealt = placed.join(sketches, "doc").withColumn("other", F.explode(F.expr("sequence(0, groups - 1)")))
     dealt = dealt.withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})

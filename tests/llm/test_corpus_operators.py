@@ -51,7 +51,9 @@ def near_texts(seed=5):
     return docs + [(1000 + i, f"{shared} " + " ".join(str(r.randrange(9999)) for _ in range(r.choice([5, 30])))) for i in range(60)] + ODD
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("group", [set_join.GROUP_DOCUMENTS, 3])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, group):
+    monkeypatch.setattr(set_join, "GROUP_DOCUMENTS", group)  # a small one deals most keys to several groups
     docs = near_texts()
     sets = {}
     for i, text in docs:
