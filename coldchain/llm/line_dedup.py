@@ -1,7 +1,9 @@
 """Removing lines that repeat, exactly or but for one word, by a deletion-neighbourhood join.
 
 Two lines are within one edit (a word replaced, inserted or left out) if both give the same words
-when at most one word is left out of each, at the same place where both lose one. So each line emits
+when at most one word is left out of each, at the same place where both lose one. The edit must be
+small: the word left out holds at most an eighth of its line's letters, so the lines differ in no more
+characters than that. One bound holds for lines of every length. So each line emits
 the hash of every such variant, equal hashes meet, and a line goes if an earlier one is among them.
 Minima per variant are all that is needed; no pairs are formed, however many lines share one.
 
@@ -24,9 +26,8 @@ from pyspark.sql import functions as F
 from coldchain.llm.staging import staged
 from coldchain.llm.words import SPACED, find_words, mix, powers, text_blocks
 
-#: Lines from this length on may differ by one word; in shorter ones a word changes too much, so only
-#: equal lines match. Text written without spaces counts as one word.
-LEAST_EDIT_WORDS = 8
+#: A word may differ if it has at most one part in so many of its line's bytes, white space left aside.
+EDIT_PARTS = 8
 
 
 class _Lines:
@@ -41,6 +42,7 @@ class _Lines:
         self.number = np.arange(len(self.starts)) - np.searchsorted(self.starts, offsets[:-1])[self.text]
         words = find_words(data, np.append(self.starts, len(data)), SPACED)
         self.first, self.size = words.bounds[:-1], np.diff(words.bounds)
+        self.letters = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
         self.power, self.inverse = powers(len(words.hashes) + 2)
         self.sums = []
         for salt in (0, 0x5851F42D4C957F2D):
@@ -52,6 +54,11 @@ class _Lines:
         """Hash pairs of the word runs begin:end."""
         return [mix((s[end] - s[begin]) * self.inverse[begin] + (end - begin).astype(np.uint64)) for s in self.sums]
 
+    def small(self, line: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether words are small enough a part of their lines to differ."""
+        total = self.letters[self.first[line] + self.size[line]] - self.letters[self.first[line]]
+        return EDIT_PARTS * (self.letters[word + 1] - self.letters[word]) <= total
+
     def without(self, line: np.ndarray, word: np.ndarray) -> list[np.ndarray]:
         """Hash pairs of lines with one word left out, equal to ``runs`` of the same words."""
         begin, end = self.first[line], self.first[line] + self.size[line]
@@ -69,13 +76,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = _Lines(data, offsets)
             filled = np.flatnonzero(lines.size)
             begin, size = lines.first[filled], lines.size[filled]
-            long = size >= LEAST_EDIT_WORDS
-            start, n = begin[long], size[long]
             halves = []
-            for half in ((n - 1) // 2, n // 2):
-                halves.append(lines.runs(start, start + half)[0])
-                halves.append(lines.runs(start + n - half, start + n)[0] ^ np.uint64(1))
-            ends = np.concatenate(([0], np.cumsum(4 * long))).astype(np.int32)
+            for half in (np.maximum((size - 1) // 2, 1), np.maximum(size // 2, 1)):
+                halves.append(lines.runs(begin, begin + half)[0])
+                halves.append(lines.runs(begin + size - half, begin + size)[0] ^ np.uint64(1))
+            ends = np.arange(0, 4 * len(filled) + 1, 4, dtype=np.int32)
             half = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(halves, axis=1).ravel().view(np.int64)))
             ids = batch.column(0).take(pa.array(first + lines.text[filled]))
             yield pa.RecordBatch.from_arrays([ids, pa.array(lines.number[filled].astype(np.int32)), *_signed(lines.runs(begin, begin + size)), half], ["doc_id", "line", "h1", "h2", "halves"])
@@ -91,6 +96,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = lines.size[line]
             rows = np.repeat(np.arange(len(line)), size)
             place = np.arange(len(rows)) - np.repeat(np.cumsum(size) - size, size)
+            small = lines.small(line[rows], lines.first[line[rows]] + place)
+            rows, place = rows[small], place[small]
             left_out = lines.without(line[rows], lines.first[line[rows]] + place)
             whole = lines.runs(lines.first[line], lines.first[line] + size)
             line, place = np.concatenate((line[rows], line)), np.concatenate((place, np.full(len(line), -1)))
@@ -103,8 +110,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line) of every line for which an equal or nearly equal line comes earlier.
 
     Lines are cut at line feeds and numbered from 0; they compare by their words, A-Z read as a-z.
-    Equal lines match at any length, nearly equal ones from ``LEAST_EDIT_WORDS`` words on; blank
-    lines, which have no words, never match.
+    Nearly equal lines differ in one word that is at most one part in ``EDIT_PARTS`` of either line;
+    text written without spaces counts as one word. Blank lines, which have no words, never match.
     Earlier means a smaller doc_id, or the same document and a smaller number. Whether the earlier
     line goes itself doesn't matter. Documents without an id or text have no lines; doc_id is unique.
     """
@@ -113,7 +120,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "line")
     distinct = staged(lines.groupBy("h1", "h2").agg(F.min(at).alias("at"), F.first("halves").alias("halves"), F.count("*").alias("n")), "distinct-lines")
 
-    halves = distinct.where("size(halves) > 0").select("h1", F.col("at.doc_id"), F.col("at.line"), F.explode(F.array_distinct("halves")).alias("half"))
+    halves = distinct.select("h1", F.col("at.doc_id"), F.col("at.line"), F.explode(F.array_distinct("halves")).alias("half"))
     crowded = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a < b").select("half")
     close = halves.join(crowded, "half").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     variants = documents.join(close, "doc_id").mapInArrow(_variants, "v1 long, v2 long, place int, doc_id long, line int")

@@ -97,21 +97,28 @@ def test_repeated_lines_match_brute_force(spark):
     for i in range(150):
         base = [f"w{r.randrange(4)}" for _ in range(r.choice([3, 6, 8, 9]))]
         docs.append((i, "\n".join(" ".join(r.choice(base) if r.random() < 0.1 else w for w in base) for _ in range(r.choice([1, 3]))) + r.choice(["", "\n"])))
+    for i in range(200, 400):  # a few words of very different length
+        docs.append((i, " ".join(r.choice(["a", "b", "né", "refrigeration", "internationalisation"]) for _ in range(r.choice([1, 2, 2, 3, 4])))))
     docs += ODD
 
+    def small(line, k):
+        return 8 * len(line[k].encode()) <= len("".join(line).encode())
+
     def close(a, b):
         if a == b:
             return True
-        if min(len(a), len(b)) < 8 or abs(len(a) - len(b)) > 1:
+        if abs(len(a) - len(b)) > 1:
             return False
         short, long = sorted((a, b), key=len)
         if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b, strict=True)) == 1
-        return any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+            differ = [k for k in range(len(a)) if a[k] != b[k]]
+            return len(differ) == 1 and small(a, differ[0]) and small(b, differ[0])
+        return any(long[:k] + long[k + 1 :] == short and small(long, k) for k in range(len(long)))
 
     lines = [(i, k, words(x)) for i, t in sorted(docs) if t is not None for k, x in enumerate(t.split("\n"))]
     lines = [x for x in lines if x[2]]
     want = {x[:2] for n, x in enumerate(lines) if any(close(x[2], y[2]) for y in lines[:n])}
+    assert any(len(x[2]) == 2 and x[:2] in want and x[2] not in [y[2] for y in lines[:n]] for n, x in enumerate(lines))
     df = spark.createDataFrame([(i, t, "kept") for i, t in docs], f"{DOCS}, line string")  # a column named as within the operator
     assert {tuple(x) for x in line_dedup.repeated_lines(df).collect()} == want
     cut = {x.doc_id: x.text for x in line_dedup.drop_repeated_lines(df).collect()}
