@@ -55,17 +55,22 @@ def sensor_health(readings: DataFrame) -> DataFrame:
     """Missing values of each site's sensors, and the longest time each stood still.
 
     ``stuck_minutes`` is the length of the longest series of successive minutes in which all values are
-    the same number; minutes without a value are passed over.
+    the same number; minutes without a value are passed over. All sensors of a minute stay in one row.
     """
-    value = {s: F.nanvl(s, F.lit(None).cast("double")) for s in SENSORS}
-    per_sensor = [F.struct(F.lit(s).alias("sensor"), F.col(f"{s}_n").alias("known"), F.col(f"{s}_low").alias("low"), F.col(f"{s}_high").alias("high")) for s in SENSORS]
-    minutes = (readings.groupBy("installation_id", F.date_trunc("minute", "timestamp").alias("minute"))
-               .agg(F.count("*").alias("n"), *(f(value[s]).alias(f"{s}_{name}") for s in SENSORS for name, f in (("n", F.count), ("low", F.min), ("high", F.max))))
-               .select("installation_id", "minute", "n", F.inline(F.array(*per_sensor))))
-    order = Window.partitionBy("installation_id", "sensor", F.col("low").isNull()).orderBy("minute")
-    same = (F.col("low") == F.col("high")) & (F.lag("low").over(order) == F.col("low")) & (F.lag("high").over(order) == F.col("low"))
-    runs = minutes.withColumn("new", (~F.coalesce(same, F.lit(False))).cast("int")).withColumn("run", F.sum("new").over(order))
-    lengths = runs.groupBy("installation_id", "sensor", F.col("low").isNull().alias("none"), "run").agg(
-        F.sum("n").alias("n"), F.sum("known").alias("known"), F.count_if(F.col("low") == F.col("high")).alias("length"))
-    return lengths.groupBy("installation_id", "sensor").agg(
-        F.sum("n").alias("readings"), (F.sum("n") - F.sum("known")).alias("missing"), F.max("length").alias("stuck_minutes"))
+    minute = ["installation_id", "minute"]
+    values = (readings.select("installation_id", F.date_trunc("minute", "timestamp").alias("minute"), *(F.nanvl(s, F.lit(None).cast("double")).alias(s) for s in SENSORS))
+              .repartition(*minute))  # most minutes hold one reading, so summing up before this would only widen the rows
+    ranges = values.groupBy(*minute).agg(F.count("*").alias("n"), *(f(s).alias(f"{s}_{name}") for name, f in (("n", F.count), ("low", F.min), ("high", F.max)) for s in SENSORS))
+    # The number that a sensor showed throughout the minute; NaN if it showed several, NULL if none.
+    shown = {s: F.when(F.col(f"{s}_low") == F.col(f"{s}_high"), F.col(f"{s}_low")).when(F.col(f"{s}_n") > 0, float("nan")) for s in SENSORS}
+    minutes = ranges.select(*minute, "n", *(f"{s}_n" for s in SENSORS), *(c.alias(s) for s, c in shown.items()))
+    order = Window.partitionBy("installation_id").orderBy("minute")
+    so_far, before = (order.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    placed = minutes.select("*", *(F.count(s).over(so_far).alias(f"{s}_place") for s in SENSORS), *(F.last(s, ignorenulls=True).over(before).alias(f"{s}_last") for s in SENSORS))
+    # A run begins where the number changes; its length so far is counted from the place before.
+    begins = {s: F.when(F.col(s).isNotNull() & ~F.col(s).eqNullSafe(F.col(f"{s}_last")), F.col(f"{s}_place") - 1) for s in SENSORS}
+    runs = placed.select("*", *(F.max(c).over(so_far).alias(f"{s}_begin") for s, c in begins.items()))
+    length = {s: F.when(F.col(s) != float("nan"), F.col(f"{s}_place") - F.col(f"{s}_begin")) for s in SENSORS}
+    sites = runs.groupBy("installation_id").agg(F.sum("n").alias("readings"), *(F.sum(f"{s}_n").alias(f"{s}_n") for s in SENSORS), *(F.max(c).alias(f"{s}_stuck") for s, c in length.items()))
+    per_sensor = (F.struct(F.lit(s).alias("sensor"), "readings", (F.col("readings") - F.col(f"{s}_n")).alias("missing"), F.coalesce(f"{s}_stuck", F.lit(0)).alias("stuck_minutes")) for s in SENSORS)
+    return sites.select("installation_id", F.inline(F.array(*per_sensor)))

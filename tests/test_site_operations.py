@@ -111,6 +111,17 @@ def test_sensor_health(spark):
     assert (found["temp_cabinet"].missing, found["temp_cabinet"].stuck_minutes, found["temp_ambient"].stuck_minutes) == (400, 0, 1)
 
 
+def test_minutes_with_several_values_are_no_standstill(spark):
+    values = [(0, 1.0), (0, 2.0), (1, 3.0), (1, 4.0), (2, None), (3, 5.0), (5, None), (6, 5.0), (7, NAN)]
+    rows = equipment.sensor_health(readings(spark, [{"minute": m, "voltage": v} for m, v in values]))
+    assert [(x.readings, x.missing, x.stuck_minutes) for x in rows.collect() if x.sensor == "voltage"] == [(9, 3, 2)]
+
+
+def test_sensors_of_a_minute_are_shuffled_in_one_row(spark):
+    plan = equipment.sensor_health(readings(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and plan.rindex("Generate") < plan.index("Exchange")  # the last step is printed first
+
+
 def test_weather_adjusted_power(spark):
     rows = [{"minute": 1440 * d, "temp_ambient": t, "power_consumption_kw": p} for d, (t, p) in enumerate([(10.0, 4.0), (20.0, 7.0), (30.0, 7.0), (NAN, 99.0), (5.0, None)])]
     rows += [{"installation_id": "B", "minute": 1440 * d, "temp_ambient": 10 + d / 1000, "power_consumption_kw": p} for d, p in enumerate([1.0, -1.0])]
