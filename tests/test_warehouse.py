@@ -224,6 +224,20 @@ def test_dedupe_rewrites_only_days_with_repeats(spark, wh):
     assert after[T0.date()] == before[T0.date()] and len(after) == 2
 
 
+@pytest.mark.parametrize("at_hand", [0, 10])
+def test_dedupe_leaves_other_rows_where_they_are(spark, wh, monkeypatch, at_hand):
+    monkeypatch.setattr(M, "REPEATS_AT_HAND", at_hand)
+    rows = [{"minute": i, "installation_id": f"S{i % 3}"} for i in range(30)]
+    later = [{**r, "ingestion_timestamp": T0 + dt.timedelta(days=9), "temp_cabinet": 9.0} for r in rows[:2]]
+    wh.append(S.READINGS_TABLE, readings(spark, rows))
+    wh.append(S.READINGS_TABLE, readings(spark, later))
+    real, laid_out = Warehouse._layout, []
+    monkeypatch.setattr(Warehouse, "_layout", lambda self, table, df: laid_out.append(table) or real(self, table, df))
+    got = M.deduplicate_readings(wh).collect()
+    assert sorted((r.measurement_id, r.temp_cabinet) for r in got) == [(f"m{i:06d}", 9.0 if i < 2 else 4.0) for i in range(30)]
+    assert bool(laid_out) == (at_hand < 2)  # all rows are dealt anew only if too many are repeated
+
+
 def test_load_keeps_nan_and_runs_get_their_own_id(spark, wh):
     M.load_readings_batch(wh, readings(spark, [{"temp_cabinet": float("nan")}]))
     assert wh.table(S.READINGS_TABLE).filter("isnan(temp_cabinet)").count() == 1
