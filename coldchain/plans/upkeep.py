@@ -55,19 +55,27 @@ def stored_days(readings: DataFrame, root: str) -> list[Day]:
 def _laid_out(readings: DataFrame, files: dict[dt.date, int]) -> DataFrame:
     """The rows of some days dealt to tasks so that each day gives its number of files, each an ordered range.
 
-    Ranges are cut between the hours of a site where the day's rows so far reach an equal share.
+    Ranges are cut between the hours of a site where the day's rows so far reach an equal share. Only the
+    hours at which a range begins are sent to the rows, so these are shuffled once.
     """
     first, begin = {}, 0
     for day, n in files.items():
         first[day], begin = begin, begin + n
     plan = readings.sparkSession.createDataFrame([(d, files[d], first[d]) for d in files], "event_date date, _files int, _first int")
     hour = F.date_trunc("hour", "timestamp").alias("_hour")
-    hours = readings.groupBy("event_date", "installation_id", hour).agg(F.count("*").alias("_n"))
+    several = [d for d, n in files.items() if n > 1]
+    hours = readings.where(F.col("event_date").isin(several)).groupBy("event_date", "installation_id", hour).agg(F.count("*").alias("_n"))
     day = Window.partitionBy("event_date")
     before = F.sum("_n").over(day.orderBy("installation_id", "_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
     share = F.floor(before * F.col("_files") / F.sum("_n").over(day))
-    slots = hours.join(F.broadcast(plan), "event_date").select("event_date", "installation_id", "_hour", (F.col("_first") + share).cast("int").alias("_slot"))
-    dealt = readings.withColumn("_hour", F.date_trunc("hour", "timestamp")).join(slots, ["event_date", "installation_id", "_hour"])
+    place = F.struct("installation_id", "_hour")
+    begins = (hours.join(F.broadcast(plan), "event_date").select("event_date", share.alias("_share"), place.alias("_place"))
+              .groupBy("event_date", "_share").agg(F.min("_place").alias("_begin"))
+              .where("_share > 0").groupBy("event_date").agg(F.collect_list("_begin").alias("_begins")))
+    cuts = plan.join(F.broadcast(begins), "event_date", "left").select("event_date", "_first", F.coalesce("_begins", F.array()).alias("_begins"))
+    here = F.struct("installation_id", hour)
+    slot = F.col("_first") + F.size(F.filter("_begins", lambda b: b <= here))
+    dealt = readings.join(F.broadcast(cuts), "event_date").withColumn("_slot", slot.cast("int"))
     return dealt.repartitionById(begin, "_slot").sortWithinPartitions(*_ORDER).select(*readings.columns)
 
 

@@ -82,6 +82,17 @@ def test_a_stop_loses_and_doubles_nothing(wh, monkeypatch, stop):
     assert all(d.at_home for d in upkeep.stored_days(wh.table(S.READINGS_TABLE), upkeep._root(wh)))
 
 
+def test_rows_are_shuffled_once_however_many_sites_a_day_has(wh):
+    stored = wh.table(S.READINGS_TABLE)
+    before = wh.spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    wh.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table of site-hours were large
+    try:
+        plan = upkeep._laid_out(stored, {r[0]: 2 for r in stored.select("event_date").distinct().collect()})._jdf.queryExecution().executedPlan().toString()
+    finally:
+        wh.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 def test_empty_table(spark):
     w = Warehouse.fresh(spark, "upkeep")
     w.create_tables()
