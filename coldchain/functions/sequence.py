@@ -12,8 +12,8 @@ rows are cut further into equal spans of time.
 * :func:`position` — 1-based position of each row in its site's order.
 * :func:`steps` — each row with the row before it.
 * :func:`trailing_mean` — mean over a row and the ``preceding`` rows before it
-  in that order, whatever the time gaps, on fixed-size blocks of positions
-  that carry the last ``preceding`` rows of the previous block as context.
+  in that order, whatever the time gaps. Its buckets are days; only the first
+  rows of a bucket need others, the last rows of the buckets before.
 """
 
 from __future__ import annotations
@@ -25,33 +25,29 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_seq_bucket"
 _SLICE = "_seq_slice"
-_BLOCK = "_seq_block"
 _POS = "_seq_pos"
-_CTX = "_seq_context"
 
-#: Rows per block of :func:`trailing_mean`; bounds the rows a task sorts.
+#: Rows of a site's day beyond which :func:`trailing_mean` cuts it; bounds the rows a task sorts.
 DEFAULT_BLOCK_ROWS = 1 << 16
 
 
 #: Rows of a site's hour beyond which it is cut; bounds the rows a task sorts.
 DEFAULT_BUCKET_ROWS = 1 << 20
-#: Hours that are cut at most: beyond, only those with more than this share of all rows are.
+#: Hours that are cut at most, the busiest: any other then holds less than this share of all rows.
 _CUT_HOURS = 100_000
+_SECONDS = {"hour": 3600, "day": 86400}
 
 
-def _bucketed(df: DataFrame, key: str, ts: str, bucket_rows: int) -> DataFrame:
-    """Add the hour of each row and its slice of the hour (0 unless the site's hour has very many rows).
+def _bucketed(df: DataFrame, key: str, ts: str, bucket_rows: int, unit: str = "hour") -> DataFrame:
+    """Add the hour (or day) of each row and its slice of it (0 unless the site's hour has very many rows).
 
-    The hours to cut are found by counting; as each holds more than 1/100,000 of all rows, they
-    are fewer than that and can be broadcast.
+    The hours to cut are found by counting; they are at most 100,000, so they can be broadcast.
     """
-    hours = df.groupBy(key, F.date_trunc("hour", ts).alias(_BUCKET)).agg(F.count(F.lit(1)).alias("_seq_n"))
-    total = hours.agg(F.sum("_seq_n").alias("_seq_all"))
-    limit = F.greatest(F.lit(bucket_rows), F.col("_seq_all") / _CUT_HOURS)
-    busy = (hours.crossJoin(F.broadcast(total)).filter(F.col("_seq_n") > limit)
-            .select(key, _BUCKET, F.ceil(F.col("_seq_n") / limit).alias("_seq_cuts")))
-    into_hour = (F.unix_micros(ts) - F.unix_micros(_BUCKET)) / F.lit(3_600_000_000)
-    return (df.withColumn(_BUCKET, F.date_trunc("hour", ts))
+    hours = df.groupBy(key, F.date_trunc(unit, ts).alias(_BUCKET)).agg(F.count(F.lit(1)).alias("_seq_n"))
+    busy = (hours.filter(F.col("_seq_n") > bucket_rows).orderBy(F.desc("_seq_n"), key, _BUCKET).limit(_CUT_HOURS)
+            .select(key, _BUCKET, F.ceil(F.col("_seq_n") / bucket_rows).alias("_seq_cuts")))
+    into_hour = (F.unix_micros(ts) - F.unix_micros(_BUCKET)) / F.lit(_SECONDS[unit] * 1_000_000)
+    return (df.withColumn(_BUCKET, F.date_trunc(unit, ts))
             .join(F.broadcast(busy), [key, _BUCKET], "left")
             .withColumn(_SLICE, F.coalesce(F.floor(into_hour * F.col("_seq_cuts")), F.lit(0)))
             .drop("_seq_cuts"))
@@ -107,27 +103,29 @@ def position(df: DataFrame, key: str, order: Sequence[str], out: str = _POS,
 
 def trailing_mean(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                   preceding: int, block_rows: int = DEFAULT_BLOCK_ROWS,
-                  time_col: str | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  time_col: str | None = None, where: Column | None = None) -> DataFrame:
     """Add ``out``: mean of ``value`` over this row and ``preceding`` rows before it.
 
     The frame counts rows in the key's order, not time. NULL values are
-    skipped and an all-NULL frame gives NULL.
+    skipped and an all-NULL frame gives NULL. Rows without a key or time are left out.
+    ``where`` may use ``out``: only rows that meet it are returned, and few others are shuffled twice.
     """
     if block_rows <= preceding:
         raise ValueError("block_rows must exceed preceding")
-    pos = position(df, key, order, _POS, time_col, bucket_rows)
-    own_block = F.floor((F.col(_POS) - 1) / F.lit(block_rows))
-    offset = (F.col(_POS) - 1) % F.lit(block_rows)
-    # The last ``preceding`` rows of a block are also sent, as context, to the next block.
-    blocks = F.when(offset >= F.lit(block_rows - preceding), F.array(own_block, own_block + 1)) \
-        .otherwise(F.array(own_block))
-    spread = (pos.withColumn("_seq_own", own_block)
-              .withColumn(_BLOCK, F.explode(blocks))
-              .withColumn(_CTX, F.col(_BLOCK) != F.col("_seq_own")))
-    frame = Window.partitionBy(key, _BLOCK).orderBy(_POS).rowsBetween(-preceding, Window.currentRow)
-    return (spread.withColumn(out, F.avg(value).over(frame))
-            .filter(~F.col(_CTX))
-            .drop(_POS, _BLOCK, _CTX, "_seq_own"))
+    ts = time_col or order[0]
+    b = _bucketed(df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()), key, ts, block_rows, "day")
+    in_bucket = Window.partitionBy(key, _BUCKET, _SLICE).orderBy(*_order_cols(order))
+    local = (b.withColumn(out, F.avg(value).over(in_bucket.rowsBetween(-preceding, Window.currentRow)))
+             .withColumn(_POS, F.row_number().over(in_bucket)).withColumn("_seq_first", F.col(_POS) <= preceding)
+             .withColumn("_seq_last", F.lead(F.lit(True), preceding).over(in_bucket).isNull()))
+    # The frames of a bucket's first rows begin in earlier buckets, and lie within the first and last rows of all.
+    edge = F.col("_seq_first") | F.col("_seq_last")
+    if where is not None:
+        local = local.filter(edge | where)
+    inner = F.when(~edge, F.struct(_BUCKET, _SLICE))
+    edges = Window.partitionBy(key, inner).orderBy(_BUCKET, _SLICE, _POS).rowsBetween(-preceding, Window.currentRow)
+    whole = local.withColumn(out, F.when(F.col("_seq_first"), F.avg(value).over(edges)).otherwise(F.col(out)))
+    return (whole if where is None else whole.filter(where)).drop(_BUCKET, _SLICE, _POS, "_seq_first", "_seq_last")
 
 
 def steps(df: DataFrame, key: str, ts: str, value: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:

@@ -254,16 +254,14 @@ def rolling_spikes(readings: DataFrame, *, preceding: int = 30, threshold_c: flo
 
     The frame is the row and the ``preceding`` rows before it in the site's
     order by timestamp then measurement_id, whatever the time gaps. It is
-    computed on bounded blocks of each site's sequence, so a site with a
+    computed on bounded parts of each site's sequence, so a site with a
     huge share of the rows is spread over many tasks.
     """
-    with_mean = trailing_mean(readings.select(*READING_COLUMNS), "installation_id",
-                              SPIKE_ORDER, "temp_cabinet", "temp_30min_avg",
-                              preceding)
     dev = F.col("temp_cabinet") - F.col("temp_30min_avg")
-    return (with_mean.withColumn("temp_deviation", dev)
-            .filter(F.abs(F.col("temp_deviation")) > threshold_c)
-            .select(*READING_COLUMNS, "temp_30min_avg", "temp_deviation"))
+    spikes = trailing_mean(readings.select(*READING_COLUMNS), "installation_id",
+                           SPIKE_ORDER, "temp_cabinet", "temp_30min_avg",
+                           preceding, where=F.abs(dev) > threshold_c)
+    return spikes.select(*READING_COLUMNS, "temp_30min_avg", dev.alias("temp_deviation"))
 
 
 HOURLY_METRIC_COLUMNS = (

@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from coldchain.functions.sequence import _bucketed, position, running_sum, trailing_mean
 
@@ -81,6 +82,29 @@ def test_trailing_mean_block_size_does_not_change_results(spark):
         assert (x is None and y is None) or x == pytest.approx(y, abs=1e-9)
 
 
+def test_trailing_mean_of_chosen_rows_over_sparse_and_busy_days(spark):
+    rnd = random.Random(4)
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    days = [0, 1, 1, 1, 5, 5, 6, 9, 9, 9, 9, 9, 9, 9, 9, 9]  # days with few rows, and one that is cut
+    rows = [(site, t0 + dt.timedelta(days=rnd.choice(days), seconds=rnd.randrange(86400)), f"id{i:05d}", rnd.uniform(0, 20))
+            for i, site in enumerate(["A"] * 300 + ["B"] * 40 + ["C"])]
+    df = spark.createDataFrame(rows, "site string, ts timestamp, id string, v double")
+    want = {k: m for k, m, v in _expected(df.toPandas())[["mean", "v"]].itertuples() if v - m > 5}
+    for rows_a_day in (31, 1 << 16):
+        got = trailing_mean(df, "site", ["ts", "id"], "v", "m", 30, block_rows=rows_a_day, where=F.col("v") - F.col("m") > 5)
+        assert got.columns == ["site", "ts", "id", "v", "m"]
+        assert {r.id: r.m for r in got.collect()} == pytest.approx(want, abs=1e-9)
+
+
+def test_only_spikes_and_the_ends_of_days_are_shuffled_twice(spark):
+    from coldchain.operators.operations import rolling_spikes
+    from rows import readings
+
+    plan = rolling_spikes(readings(spark, [{"temp_cabinet": 4.0}]))._jdf.queryExecution().executedPlan().toString()
+    last, *earlier = plan.split("Exchange hashpartitioning(installation_id")[1:]
+    assert earlier and "Filter" in last and "abs(" in last
+
+
 def test_distributed_rank_matches_window_rank(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
